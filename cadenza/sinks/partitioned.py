@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,19 +19,21 @@ from pyspark.sql import functions as F
 from cadenza.sources import fs
 
 
-def write_partitions(df: DataFrame, root: str, column: str) -> tuple[int, set[str]]:
-    """Write ``df`` partitioned by ``column``, replacing the dates it holds.
+def write_partitions(df: DataFrame, root: str, column: str | Sequence[str]) -> tuple[int, set[str]]:
+    """Write ``df`` partitioned by ``column`` (or columns), replacing the
+    partitions it holds.
 
-    Returns the number of rows written and the partition values written; both
-    are gathered by the write's own job (the value set is bounded by the
-    number of dates).
+    Returns the number of rows written and the values of the first partition
+    column written; both are gathered by the write's own job (the value set
+    is bounded by the number of dates).
     """
+    columns = [column] if isinstance(column, str) else list(column)
     observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"),
-                          F.collect_set(F.col(column).cast("string")).alias("values"))
+                          F.collect_set(F.col(columns[0]).cast("string")).alias("values"))
     (observed.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column)
+     .partitionBy(*columns)
      .parquet(root))
     metrics = observation.get
     return int(metrics.get("rows", 0) or 0), set(metrics.get("values") or [])
