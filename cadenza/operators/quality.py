@@ -48,7 +48,9 @@ def require_columns(df: DataFrame, required: Sequence[str], name: str) -> DataFr
 def _survivor_struct(df: DataFrame, prefer: Sequence[str], order: Sequence[str],
                      key: Sequence[str]) -> Column:
     """Ordering struct of a dedup: rows passing ``prefer`` first, then ``order``
-    ascending with nulls last, then any remaining column so ties are exact."""
+    ascending with nulls last, then any remaining column so ties are exact.
+    Ordering columns the table does not have are skipped."""
+    order = [c for c in order if c in df.columns]
     rest = [c for c in df.columns if c not in key and c not in order]
     fields: list[Column] = []
     if prefer:

@@ -59,6 +59,9 @@ PENDING_METRICS = T.StructType([
     T.StructField("source_file", T.StringType()),
 ])
 
+# Columns stored in a KPI part file: the KPI date is its folder, not a column.
+PENDING_PART_FILE = T.StructType([f for f in PENDING_METRICS.fields if f.name != "metric_date"])
+
 SERVING_DECIMAL = T.DecimalType(38, 18)
 
 SERVED_METRICS = T.StructType([
