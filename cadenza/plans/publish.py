@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import serving
-from cadenza.sinks.audit import SUCCESS_NO_DATA, StageOutcome, append_status
+from cadenza.sinks.audit import SUCCESS_NO_DATA, StageOutcome, append_statuses
 from cadenza.sinks.serving import upsert_items
 
 
@@ -42,8 +42,7 @@ def publish_kpis_job(spark: SparkSession, pending: DataFrame, serving_root: str,
                                  f"{r['loaded_items']} items loaded, {r['failed_rows']} rows failed")
                     for r in sorted(planned, key=lambda r: r["metric_date"])]
     if audit_root:
-        for outcome in outcomes:
-            append_status(spark, audit_root, outcome)
+        append_statuses(spark, audit_root, outcomes)
     return outcomes
 
 

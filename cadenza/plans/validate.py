@@ -79,27 +79,51 @@ def output_paths(root: str) -> dict[str, str]:
     return paths
 
 
+def labelled_plays(sets: ValidationSets, streams_columns: list[str]) -> DataFrame:
+    """Every deduplicated play with its enrichment and outcome ``reason``.
+
+    Null-free plays go through left joins to the clean dimensions; plays with a
+    missing key field skip the joins (they would all hash to one partition)
+    and are labelled ``null_field`` directly.
+    """
+    labelled = enrich_ops.label_present_plays(sets.present_plays, sets.clean_songs, sets.clean_users)
+    nulls = sets.bad_streams.select(
+        *[F.col(c) if c in streams_columns else F.lit(None).cast(labelled.schema[c].dataType).alias(c)
+          for c in labelled.columns if c not in ("reason", "missing")],
+        F.lit("null_field").alias("reason"), F.lit(None).cast("string").alias("missing"))
+    return labelled.unionByName(nulls)
+
+
 def validate_and_enrich_job(streams: DataFrame, users: DataFrame, songs: DataFrame,
                             root: str, run_date: str | dt.date) -> dict[str, int]:
     """Write the clean plays and the four quarantine sets under ``run_date``.
 
     Every write replaces only ``run_date``; a quarantine set with no rows
-    leaves no folder for that date. The enriched plays feed two outputs, so
-    they are persisted once rather than joined twice. Returns row counts.
+    leaves no folder for that date. The plays are deduplicated, joined and
+    labelled once; that labelled set is persisted and split three ways (clean,
+    joined rejects, null rejects), so no output repeats the shuffles. Returns
+    row counts.
     """
     sets = plan_validation(streams, users, songs)
     paths = output_paths(root)
-    enriched = sets.enriched.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = labelled_plays(sets, streams.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    enriched_columns = sets.enriched.columns
+    play_columns = sets.bad_streams.columns
+    reason = F.col("reason")
     try:
         counts = {
-            "validated": replace_partition(stamp(enriched.where(quality.positive_rule()), run_date),
-                                           paths["validated"], "processed_date", run_date),
-            "bad_joined": replace_partition(stamp(enriched.where(~quality.positive_rule()), run_date),
-                                            paths["bad_joined"], "processed_date", run_date),
+            "validated": replace_partition(
+                stamp(labelled.where(reason == "valid").select(*enriched_columns), run_date),
+                paths["validated"], "processed_date", run_date),
+            "bad_joined": replace_partition(
+                stamp(labelled.where(reason == "non_positive").select(*enriched_columns), run_date),
+                paths["bad_joined"], "processed_date", run_date),
+            "bad_streams": replace_partition(
+                stamp(labelled.where(reason == "null_field").select(*play_columns), run_date),
+                paths["bad_streams"], "processed_date", run_date),
         }
     finally:
-        enriched.unpersist()
-    for name, df in (("bad_users", sets.bad_users), ("bad_songs", sets.bad_songs),
-                     ("bad_streams", sets.bad_streams)):
+        labelled.unpersist()
+    for name, df in (("bad_users", sets.bad_users), ("bad_songs", sets.bad_songs)):
         counts[name] = replace_partition(stamp(df, run_date), paths[name], "processed_date", run_date)
     return counts

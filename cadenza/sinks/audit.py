@@ -35,9 +35,15 @@ class StageOutcome:
 
 
 def append_status(spark: SparkSession, audit_root: str, outcome: StageOutcome) -> None:
-    row = (outcome.job_name, outcome.run_date, outcome.status, outcome.message,
-           dt.datetime.now(dt.timezone.utc), int(outcome.row_count))
-    spark.createDataFrame([row], AUDIT).coalesce(1).write.mode("append").parquet(audit_root)
+    append_statuses(spark, audit_root, [outcome])
+
+
+def append_statuses(spark: SparkSession, audit_root: str, outcomes: list[StageOutcome]) -> None:
+    """Append several outcomes in one small write."""
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(o.job_name, o.run_date, o.status, o.message, now, int(o.row_count)) for o in outcomes]
+    if rows:
+        spark.createDataFrame(rows, AUDIT).coalesce(1).write.mode("append").parquet(audit_root)
 
 
 def read_audit(spark: SparkSession, audit_root: str) -> DataFrame:
