@@ -173,23 +173,32 @@ def listener_top_genre(validated: DataFrame) -> DataFrame:
         ((-F.col("best.neg_plays")).cast("double") / F.col("total_plays")).alias("top_genre_share"))
 
 
-def genre_unique_listeners_approx(dated: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact plays and HyperLogLog++ distinct listeners per date and genre.
+# HLL sketch size: 2^14 buckets, about 0.8% standard error on large groups.
+SKETCH_LG_K = 14
 
-    The sketch has a fixed size per group and merges map-side, so no
-    per-listener state is shuffled; ``rsd`` 0.01 keeps estimates well within
-    a few percent of the exact count.
+
+def approx_distinct(column: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Distinct-count estimate from a DataSketches HLL sketch.
+
+    Sketches merge map-side, so no per-listener rows are shuffled, and they
+    hold exact hash lists while a group is small, so small groups (where one
+    collision of a plain register sketch would be a large relative error) come
+    out exact. The sketch itself can be kept per day and unioned later.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("bigint")
+
+
+def genre_unique_listeners_approx(dated: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Exact plays and approximate distinct listeners per date and genre."""
     return (dated.groupBy("metric_date", "track_genre")
             .agg(F.count(F.lit(1)).alias("listen_count"),
-                 F.approx_count_distinct("user_id", rsd).cast("bigint")
-                 .alias("approx_unique_listeners")))
+                 approx_distinct("user_id", lg_k).alias("approx_unique_listeners")))
 
 
-def daily_active_listeners_approx(streams: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_active_listeners_approx(streams: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Raw-log traffic gauge: rows and approximate distinct listeners per UTC
     day, over rows with a user and a listen time (repeats included)."""
     rows = streams.where(F.col("user_id").isNotNull() & F.col("listen_time").isNotNull())
     return (rows.groupBy(utc_date("listen_time").alias("event_date"))
             .agg(F.count(F.lit(1)).alias("raw_plays"),
-                 F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_listeners")))
+                 approx_distinct("user_id", lg_k).alias("approx_listeners")))
