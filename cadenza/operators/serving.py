@@ -99,3 +99,16 @@ def metrics_to_items(metrics: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = typed.where(F.col("_reason").isNull()).select(*ITEM_COLUMNS)
     bad = typed.where(F.col("_reason").isNotNull()).select(*ITEM_COLUMNS, F.col("_reason").alias("reason"))
     return good, bad
+
+
+def prune_empty_attributes(items: DataFrame, keys: tuple[str, ...] = ("metric_date", "track_genre")) -> DataFrame:
+    """Items as sparse attribute maps for a key-value store.
+
+    Each item becomes its key columns plus ``attributes``, a map from column
+    name to value text holding only non-null, non-empty values; zeros stay.
+    """
+    names = [c for c in items.columns if c not in keys]
+    pairs = F.map_from_arrays(F.array(*[F.lit(c) for c in names]),
+                              F.array(*[F.col(c).cast("string") for c in names]))
+    kept = F.map_filter(pairs, lambda k, v: v.isNotNull() & (v != F.lit("")))
+    return items.select(*keys, kept.alias("attributes"))

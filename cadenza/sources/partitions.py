@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,5 +87,13 @@ def read_tolerant(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 def _glob_match(name: str, glob: str) -> bool:
-    import fnmatch
     return fnmatch.fnmatchcase(name, glob)
+
+
+def gate_non_empty(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """True when ``path`` holds at least one row. A missing path, a folder with
+    only marker files, or zero-row files count as empty; the read uses the
+    declared schema, so an empty folder needs no schema inference."""
+    if not fs.exists(spark, path):
+        return False
+    return not spark.read.schema(schema).parquet(path).isEmpty()
