@@ -34,13 +34,37 @@ BASE_CONF = {
 }
 
 
+# Settings for large clusters (hundreds of executors, tens of terabytes per
+# run). Shuffle partitions start high and adaptive execution coalesces them
+# towards the advisory size, so partitions fit executor memory at any input
+# size; scans split files into 256 MB tasks; a join side is broadcast only
+# when its measured runtime size is under 64 MB; a partition more than five
+# times the median and above 512 MB is split when joined.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "cadenza",
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
+                  extra_conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs rely on.
+
+    ``cluster`` adds ``CLUSTER_CONF``; ``extra_conf`` overrides both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**BASE_CONF, **(extra_conf or {})}.items():
+    conf = {**BASE_CONF, **(CLUSTER_CONF if cluster else {}), **(extra_conf or {})}
+    for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_runtime_conf(spark)
