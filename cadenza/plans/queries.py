@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import enrich as enrich_ops
-from cadenza.operators import kpis, quality, reports, serving
+from cadenza.operators import kpis, quality, reports, serving, trends
 from cadenza.plans import incremental
 from cadenza.plans.daily import RunLayout, daily_run as run_daily, outcomes_frame
 from cadenza.plans.metrics import compute_kpis_job, metrics_paths
@@ -335,3 +335,13 @@ def refresh_touched_event_days(spark: SparkSession, sf_dir: str,
     layout = _seeded_store(spark, sf_dir, "refresh")
     return incremental.refresh_from_log(spark, streams, users, songs, landing_date, layout)
 
+
+
+# Trends -------------------------------------------------------------------
+
+def genre_daily_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return trends.genre_daily_trend(_validated(spark, sf_dir))
+
+
+def listener_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return trends.listener_retention(_validated(spark, sf_dir))
