@@ -123,20 +123,25 @@ def process_batch(batch: DataFrame, batch_id: int, songs: DataFrame, users: Data
             .withColumn("event_date", utc_date("listen_time")) \
             .withColumn("batch_id", F.lit(batch_id).cast("long")) \
             .persist(StorageLevel.MEMORY_AND_DISK)
+        present = all_present(fresh, PLAY_KEY)
+        labelled = label_present_plays(fresh.where(present), songs, users)
+        nulls = fresh.where(~present).select(
+            *[F.col(c) if c in fresh.columns else F.lit(None).cast(labelled.schema[c].dataType).alias(c)
+              for c in labelled.columns if c not in ("reason", "missing")],
+            F.lit("null_field").alias("reason"), F.lit(None).cast("string").alias("missing"))
+        # Label once; the clean plays and the quarantine are two filters of it.
+        outcome = labelled.unionByName(nulls).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            present = all_present(fresh, PLAY_KEY)
-            labelled = label_present_plays(fresh.where(present), songs, users)
-            valid = labelled.where(F.col("reason") == "valid").drop("reason", "missing")
-            rejected = labelled.where(F.col("reason") != "valid").select(
+            valid = outcome.where(F.col("reason") == "valid").drop("reason", "missing")
+            rejected = outcome.where(F.col("reason") != "valid").select(
                 *STREAMS.names, "event_date", "batch_id", "reason")
-            nulls = fresh.where(~present).select(*STREAMS.names, "event_date", "batch_id",
-                                                 F.lit("null_field").alias("reason"))
             # Clean plays and keys are partitioned by listening day first, so the
             # refresh and the key lookup of later batches prune to the days they need.
             write_partitions(valid, layout.validated, ["event_date", "batch_id"])
-            replace_partitions(rejected.unionByName(nulls), layout.quarantine, "batch_id", [batch_id])
+            replace_partitions(rejected, layout.quarantine, "batch_id", [batch_id])
             write_partitions(fresh.select(*KEY_SCHEMA.names), layout.keys, ["event_date", "batch_id"])
         finally:
+            outcome.unpersist()
             fresh.unpersist()
     finally:
         deduped.unpersist()
