@@ -1,9 +1,8 @@
 """Declared schemas, keys and row rules of the inputs and outputs.
 
-Input tables may carry extra columns; they pass through. The rules are the
-project's validation contract: which columns must exist, which must be
-non-null, how duplicates are resolved and which range rule applies after the
-enrichment join.
+Input tables may carry extra columns; they pass through. The rules say which
+columns must exist, which must be non-null, how duplicates are resolved and
+which range rule applies after the enrichment join.
 """
 
 from __future__ import annotations
