@@ -4,7 +4,8 @@ Both joins are equi-joins on a single id. No strategy is forced: adaptive
 execution picks a broadcast when a dimension proves small at run time and a
 sort-merge join otherwise (both dimensions grow with the data), and splits the
 partitions of hot tracks and heavy listeners when skew join is on. Plays
-reaching the joins are already null-free, so no null-key group piles up in one
+reaching the inner joins are already null-free, and the labelling joins salt
+the keys of plays that cannot match, so no null-key group piles up in one
 partition.
 """
 
@@ -12,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.functions import all_present
 from cadenza.operators.quality import positive_rule
 
 
@@ -52,41 +54,62 @@ def range_rejects(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataF
     return enrich(plays, songs, users).where(~positive_rule())
 
 
-def label_present_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """Null-free plays with their enrichment and outcome.
+def label_plays(plays: DataFrame, songs: DataFrame, users: DataFrame,
+                eligible: Column | None = None) -> DataFrame:
+    """Every play with its enrichment and outcome, in one pass.
+
+    ``reason`` is ``null_field`` for a play missing a key field, null for a
+    play outside ``eligible`` (when given), and otherwise the first that
+    applies of ``no_song``, ``no_user``, ``non_positive`` and ``valid``;
+    ``missing`` is ``song``, ``user`` or ``both`` for orphans. Song and user
+    columns are null where there was no match.
 
-    Left joins keep every play. ``reason`` is the first that applies of
-    ``no_song``, ``no_user``, ``non_positive`` and ``valid``; ``missing`` is
-    ``song``, ``user`` or ``both`` for orphans and null otherwise. Song and
-    user columns are null where there was no match.
+    All plays flow through the same left joins, whose condition lets only
+    complete, eligible plays match. The join keys of the other plays are
+    replaced by a hash of the row, which cannot match (the condition is false)
+    and spreads them over partitions instead of piling null keys into one.
     """
+    complete = all_present(plays, ("user_id", "track_id", "listen_time"))
+    lookup = complete if eligible is None else (complete & eligible)
+    salt = F.xxhash64(*[F.col(c) for c in plays.columns])
+    left = (plays.withColumn("_lookup", lookup)
+            .withColumn("_jk_track", F.when(F.col("_lookup"), F.col("track_id")).otherwise(salt.cast("string")))
+            .withColumn("_jk_user", F.when(F.col("_lookup"), F.col("user_id")).otherwise(salt)))
     songs = _prefix_collisions(songs, plays.columns, "track_id", "song")
-    songs = songs.withColumn("_song_hit", F.lit(True))
-    with_song = plays.join(songs, "track_id", "left")
+    song_rest = [c for c in songs.columns if c != "track_id"]
+    song_side = songs.select(F.col("track_id").alias("_s_key"), *song_rest, F.lit(True).alias("_song_hit"))
+    with_song = left.join(song_side, (F.col("_jk_track") == F.col("_s_key")) & F.col("_lookup"), "left")
     users = _prefix_collisions(users, with_song.columns, "user_id", "user")
-    users = users.withColumn("_user_hit", F.lit(True))
-    joined = with_song.join(users, "user_id", "left")
+    user_rest = [c for c in users.columns if c != "user_id"]
+    user_side = users.select(F.col("user_id").alias("_u_key"), *user_rest, F.lit(True).alias("_user_hit"))
+    joined = with_song.join(user_side, (F.col("_jk_user") == F.col("_u_key")) & F.col("_lookup"), "left")
     song_hit = F.col("_song_hit").isNotNull()
     user_hit = F.col("_user_hit").isNotNull()
-    reason = (F.when(~song_hit, "no_song")
+    reason = (F.when(~complete, "null_field")
+              .when(~F.col("_lookup"), F.lit(None).cast("string"))
+              .when(~song_hit, "no_song")
               .when(~user_hit, "no_user")
               .when(~positive_rule(), "non_positive")
               .otherwise("valid"))
-    missing = (F.when(~song_hit & ~user_hit, "both")
+    missing = (F.when(~F.col("_lookup"), F.lit(None).cast("string"))
+               .when(~song_hit & ~user_hit, "both")
                .when(~song_hit, "song")
                .when(~user_hit, "user"))
     play_rest = [c for c in plays.columns if c not in ("user_id", "track_id")]
-    song_rest = [c for c in songs.columns if c not in ("track_id", "_song_hit")]
-    user_rest = [c for c in users.columns if c not in ("user_id", "_user_hit")]
     return joined.select("user_id", "track_id", *play_rest, *song_rest, *user_rest,
                          reason.alias("reason"), missing.alias("missing"))
 
 
+def label_present_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """``label_plays`` for plays already known to be complete."""
+    return label_plays(plays, songs, users)
+
+
 def orphan_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """Null-free plays whose song or user is unknown or was rejected.
 
-    ``missing`` says which side: ``song``, ``user`` or ``both``. Semi and anti
-    joins carry only the play columns through the shuffles.
+    ``missing`` says which side: ``song``, ``user`` or ``both``. The lookups
+    join key columns only, so just the play columns travel through the shuffles.
     """
     song_keys = songs.select("track_id").withColumn("_song_hit", F.lit(True))
     user_keys = users.select("user_id").withColumn("_user_hit", F.lit(True))

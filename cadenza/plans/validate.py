@@ -79,19 +79,10 @@ def output_paths(root: str) -> dict[str, str]:
     return paths
 
 
-def labelled_plays(sets: ValidationSets, streams_columns: list[str]) -> DataFrame:
-    """Every deduplicated play with its enrichment and outcome ``reason``.
-
-    Null-free plays go through left joins to the clean dimensions; plays with a
-    missing key field skip the joins (they would all hash to one partition)
-    and are labelled ``null_field`` directly.
-    """
-    labelled = enrich_ops.label_present_plays(sets.present_plays, sets.clean_songs, sets.clean_users)
-    nulls = sets.bad_streams.select(
-        *[F.col(c) if c in streams_columns else F.lit(None).cast(labelled.schema[c].dataType).alias(c)
-          for c in labelled.columns if c not in ("reason", "missing")],
-        F.lit("null_field").alias("reason"), F.lit(None).cast("string").alias("missing"))
-    return labelled.unionByName(nulls)
+def labelled_plays(streams: DataFrame, sets: ValidationSets) -> DataFrame:
+    """Every deduplicated play with its enrichment and outcome ``reason``, in
+    one pass over the deduplicated plays."""
+    return enrich_ops.label_plays(quality.dedup_plays(streams), sets.clean_songs, sets.clean_users)
 
 
 def validate_and_enrich_job(streams: DataFrame, users: DataFrame, songs: DataFrame,
@@ -106,7 +97,7 @@ def validate_and_enrich_job(streams: DataFrame, users: DataFrame, songs: DataFra
     """
     sets = plan_validation(streams, users, songs)
     paths = output_paths(root)
-    labelled = labelled_plays(sets, streams.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = labelled_plays(streams, sets).persist(StorageLevel.MEMORY_AND_DISK)
     enriched_columns = sets.enriched.columns
     play_columns = sets.bad_streams.columns
     reason = F.col("reason")

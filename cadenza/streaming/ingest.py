@@ -32,9 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.functions import all_present, utc_date
+from cadenza.functions import utc_date
 from cadenza.operators import kpis, quality
-from cadenza.operators.enrich import label_present_plays
+from cadenza.operators.enrich import label_plays
 from cadenza.plans.publish import publish_metrics
 from cadenza.schemas import GENRE_METRICS, PLAY_KEY, STREAMS
 from cadenza.sinks.partitioned import replace_partitions, write_partitions
@@ -123,14 +123,8 @@ def process_batch(batch: DataFrame, batch_id: int, songs: DataFrame, users: Data
             .withColumn("event_date", utc_date("listen_time")) \
             .withColumn("batch_id", F.lit(batch_id).cast("long")) \
             .persist(StorageLevel.MEMORY_AND_DISK)
-        present = all_present(fresh, PLAY_KEY)
-        labelled = label_present_plays(fresh.where(present), songs, users)
-        nulls = fresh.where(~present).select(
-            *[F.col(c) if c in fresh.columns else F.lit(None).cast(labelled.schema[c].dataType).alias(c)
-              for c in labelled.columns if c not in ("reason", "missing")],
-            F.lit("null_field").alias("reason"), F.lit(None).cast("string").alias("missing"))
         # Label once; the clean plays and the quarantine are two filters of it.
-        outcome = labelled.unionByName(nulls).persist(StorageLevel.MEMORY_AND_DISK)
+        outcome = label_plays(fresh, songs, users).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = outcome.where(F.col("reason") == "valid").drop("reason", "missing")
             rejected = outcome.where(F.col("reason") != "valid").select(
