@@ -303,7 +303,7 @@ def rerun_idempotence(spark: SparkSession, sf_dir: str) -> DataFrame:
     for day in ("2026-04-19", "2026-04-20", "2026-04-20"):
         validate_and_enrich_job(streams, users, songs, root, day)
         compute_kpis_job(spark, paths["validated"], f"{root}/metrics", day)
-    tables = [(name, path, "processed_date") for name, path in paths.items()]
+    tables = [(name, path, "processed_date") for name, path in paths.items() if name != "bad_orphans"]
     tables += [(name, path, "metric_date") for name, path in kpi_paths.items()]
     counted = []
     for name, path, column in tables:

@@ -27,6 +27,9 @@ from cadenza.schemas import (
 from cadenza.sinks.partitioned import replace_partition
 
 QUARANTINE_SETS = ("users", "songs", "streams", "joined")
+# Orphan plays (unknown or rejected song or user) are kept apart with the side
+# that is missing, so they can be replayed once the dimension rows arrive.
+ORPHANS = "orphans"
 
 
 @dataclass
@@ -74,7 +77,7 @@ def stamp(df: DataFrame, run_date: str | dt.date, column: str = "processed_date"
 def output_paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
     paths = {"validated": f"{root}/validated"}
-    for name in QUARANTINE_SETS:
+    for name in QUARANTINE_SETS + (ORPHANS,):
         paths[f"bad_{name}"] = f"{root}/bad-records/{name}"
     return paths
 
@@ -87,7 +90,8 @@ def labelled_plays(streams: DataFrame, sets: ValidationSets) -> DataFrame:
 
 def validate_and_enrich_job(streams: DataFrame, users: DataFrame, songs: DataFrame,
                             root: str, run_date: str | dt.date) -> dict[str, int]:
-    """Write the clean plays and the four quarantine sets under ``run_date``.
+    """Write the clean plays, the four quarantine sets and the orphan plays
+    (with the missing side) under ``run_date``.
 
     Every write replaces only ``run_date``; a quarantine set with no rows
     leaves no folder for that date. The plays are deduplicated, joined and
@@ -112,6 +116,10 @@ def validate_and_enrich_job(streams: DataFrame, users: DataFrame, songs: DataFra
             "bad_streams": replace_partition(
                 stamp(labelled.where(reason == "null_field").select(*play_columns), run_date),
                 paths["bad_streams"], "processed_date", run_date),
+            "bad_orphans": replace_partition(
+                stamp(labelled.where(reason.isin("no_song", "no_user")).select(*play_columns, "missing"),
+                      run_date),
+                paths["bad_orphans"], "processed_date", run_date),
         }
     finally:
         labelled.unpersist()

@@ -32,11 +32,12 @@ def _csv_reader(spark: SparkSession, schema: T.StructType):
 
 
 def read_landing_csv(spark: SparkSession, root: str, landing_date: str | dt.date | None = None,
-                     schema: T.StructType = LANDING_CSV) -> DataFrame:
+                     schema: T.StructType = LANDING_CSV, with_arrival: bool = False) -> DataFrame:
     """Plays from the landing zone, one row per CSV data line.
 
     Output columns: the declared CSV columns, ``year, month, day`` from the
-    folders and ``source_file``, the landed file's name. With ``landing_date``
+    folders and ``source_file``, the landed file's name; with ``with_arrival``
+    also ``arrived_at``, the file's modification time. With ``landing_date``
     only that day's folder is listed and read.
     """
     full_schema = T.StructType(schema.fields + LANDING_PARTITIONS.fields)
@@ -48,7 +49,8 @@ def read_landing_csv(spark: SparkSession, root: str, landing_date: str | dt.date
     else:
         df = reader.csv(root)
     names = [f.name for f in schema.fields] + ["year", "month", "day"]
-    return df.select(*names, F.col("_metadata.file_name").alias("source_file"))
+    extra = [F.col("_metadata.file_modification_time").alias("arrived_at")] if with_arrival else []
+    return df.select(*names, F.col("_metadata.file_name").alias("source_file"), *extra)
 
 
 def stream_landing_csv(spark: SparkSession, root: str, schema: T.StructType = LANDING_CSV,
