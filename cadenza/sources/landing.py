@@ -22,26 +22,29 @@ FILE_GLOB = "stream_data_*.csv"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _csv_reader(spark: SparkSession, schema: T.StructType):
+def _csv_reader(spark: SparkSession, schema: T.StructType, time_zone: str):
     return (spark.read.schema(schema)
             .option("header", "true")
             .option("enforceSchema", "false")
             .option("mode", "PERMISSIVE")
             .option("timestampFormat", TIMESTAMP_FORMAT)
+            .option("timeZone", time_zone)
             .option("pathGlobFilter", FILE_GLOB))
 
 
 def read_landing_csv(spark: SparkSession, root: str, landing_date: str | dt.date | None = None,
-                     schema: T.StructType = LANDING_CSV, with_arrival: bool = False) -> DataFrame:
+                     schema: T.StructType = LANDING_CSV, with_arrival: bool = False,
+                     time_zone: str = "UTC") -> DataFrame:
     """Plays from the landing zone, one row per CSV data line.
 
     Output columns: the declared CSV columns, ``year, month, day`` from the
     folders and ``source_file``, the landed file's name; with ``with_arrival``
     also ``arrived_at``, the file's modification time. With ``landing_date``
-    only that day's folder is listed and read.
+    only that day's folder is listed and read. Times in the files are read in
+    ``time_zone`` (UTC by default), whatever the session time zone.
     """
     full_schema = T.StructType(schema.fields + LANDING_PARTITIONS.fields)
-    reader = _csv_reader(spark, full_schema).option("basePath", root)
+    reader = _csv_reader(spark, full_schema, time_zone).option("basePath", root)
     if landing_date is not None:
         day = dt.date.fromisoformat(str(landing_date))
         path = f"{root.rstrip('/')}/year={day.year}/month={day.month}/day={day.day}"
@@ -54,7 +57,7 @@ def read_landing_csv(spark: SparkSession, root: str, landing_date: str | dt.date
 
 
 def stream_landing_csv(spark: SparkSession, root: str, schema: T.StructType = LANDING_CSV,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, time_zone: str = "UTC") -> DataFrame:
     """The landing zone as a stream of files, in landing (modification) order."""
     full_schema = T.StructType(schema.fields + LANDING_PARTITIONS.fields)
     reader = (spark.readStream.schema(full_schema)
@@ -62,6 +65,7 @@ def stream_landing_csv(spark: SparkSession, root: str, schema: T.StructType = LA
               .option("enforceSchema", "false")
               .option("mode", "PERMISSIVE")
               .option("timestampFormat", TIMESTAMP_FORMAT)
+              .option("timeZone", time_zone)
               .option("pathGlobFilter", FILE_GLOB)
               .option("basePath", root))
     if max_files_per_trigger:

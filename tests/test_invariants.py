@@ -76,3 +76,15 @@ def _comparable(rows):
     """Rows with datetimes as epoch seconds (Spark returns naive local times)."""
     return sorted((tuple(v.timestamp() if isinstance(v, dt.datetime) else v for v in row) for row in rows),
                   key=repr)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    from cadenza.plans import queries
+    names = ("event_day_genre_metrics", "hourly_play_counts", "late_arrivals", "validate_landing_day")
+    before = {n: sorted(map(repr, getattr(queries, n)(spark, sf0001).collect())) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = {n: sorted(map(repr, getattr(queries, n)(spark, sf0001).collect())) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
