@@ -32,4 +32,17 @@ def names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.name != SHARED)
 
 
+def at_load_time(name: str, loaded_at: str) -> str:
+    """SQL of a query whose loaded items carry the load time, for a fixed
+    ``loaded_at`` (ISO text, with zone). These are kept apart from ``ALL``
+    because the queries themselves stamp the current time."""
+    body = (SQL_DIR / "at_load_time" / f"{name}.sql").read_text().strip().replace("{loaded_at}", loaded_at)
+    shared = _body(SHARED.removesuffix(".sql"))
+    return f"WITH {shared},\n{body[5:]}"
+
+
+def at_load_time_names() -> list[str]:
+    return sorted(p.stem for p in (SQL_DIR / "at_load_time").glob("*.sql"))
+
+
 ALL = {name: statement(name) for name in names()}
