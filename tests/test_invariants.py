@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -88,3 +89,47 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+file_rows = st.lists(st.tuples(
+    st.sampled_from([1, 2, 3, 4, 9, None]),
+    st.sampled_from(["r1", "j1", "z1", "n1", "p1", None]),
+    st.one_of(st.none(), st.integers(0, 2)),
+    st.integers(0, 2)), min_size=0, max_size=30)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=file_rows)
+def test_dispositions_match_brute_force(spark, rows):
+    from tests.golden import golden_tables
+    _, users, songs = golden_tables(spark)
+    clean_songs = {r.track_id: r.duration_ms for r in quality.clean_songs(songs).collect()}
+    clean_users = {r.user_id: r.user_age for r in quality.clean_users(users).collect()}
+    records = [(u, t, None if m is None else BASE + dt.timedelta(minutes=m), 2026, 3, 1 + f, f"f{f}",
+                BASE + dt.timedelta(days=f)) for u, t, m, f in rows]
+    kept: dict = {}
+    for i, r in enumerate(records):
+        order = (r[7], r[6], r[3], r[4], r[5], i)
+        if r[:3] not in kept or order < kept[r[:3]][0]:
+            kept[r[:3]] = (order, i)
+    expected = Counter()
+    for i, r in enumerate(records):
+        if kept[r[:3]][1] != i:
+            reason = "duplicate"
+        elif None in r[:3]:
+            reason = "null_field"
+        elif r[1] not in clean_songs:
+            reason = "no_song"
+        elif r[0] not in clean_users:
+            reason = "no_user"
+        elif clean_songs[r[1]] <= 0 or clean_users[r[0]] <= 0:
+            reason = "non_positive"
+        else:
+            reason = "valid"
+        expected[(r[0], r[1], r[2].timestamp() if r[2] else None, r[6], reason)] += 1
+    df = spark.createDataFrame(records, STREAMS)
+    got = Counter((r.user_id, r.track_id, r.listen_time.timestamp() if r.listen_time else None,
+                   r.source_file, r.reason)
+                  for r in reports.play_dispositions(df, quality.clean_songs(songs),
+                                                     quality.clean_users(users)).collect())
+    assert got == expected
