@@ -22,13 +22,53 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType | None
 
 def read_partition(spark: SparkSession, root: str, column: str, value: str | dt.date,
                    schema: T.StructType | None = None) -> DataFrame:
-    """One date of a partitioned table.
+    """One date of a partitioned table; the partition column stays in the result.
 
-    The filter is on the partition column, so Spark lists and reads only that
-    folder; the partition column stays in the result.
+    Only that date's folder is listed (the table root is given as the base
+    path), so the cost does not grow with the number of dates in the table;
+    the filter on the partition column is kept as well.
     """
-    df = read_partitioned(spark, root, schema)
-    return df.where(F.col(column) == F.lit(str(value)).cast(df.schema[column].dataType))
+    return read_partitions(spark, root, column, [value], schema)
+
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_partitions(spark: SparkSession, root: str, column: str, values, schema: T.StructType | None = None,
+                    include_null: bool = False) -> DataFrame:
+    """Some dates of a partitioned table, listing only their folders.
+
+    ``include_null`` also reads the folder of rows whose partition value is
+    null. Dates without a folder are skipped; with none left the result is
+    empty (with ``schema``, or the table's own schema).
+    """
+    values = sorted({str(v) for v in values})
+    wanted = values + ([NULL_PARTITION] if include_null else [])
+    paths = [p for p in (fs.partition_path(root, column, v) for v in wanted) if fs.exists(spark, p)]
+    keep = F.col(column).cast("string").isin(values) if values else F.lit(False)
+    if include_null:
+        keep = keep | F.col(column).isNull()
+    if not paths:
+        if schema is not None:
+            return spark.createDataFrame([], schema)
+        if not fs.exists(spark, root):
+            raise FileNotFoundError(f"no {column} partition of {values} under {root}")
+        return read_partitioned(spark, root).where(F.lit(False))
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths).where(keep)
+
+
+def partition_dates(spark: SparkSession, root: str, column: str) -> list[dt.date]:
+    """Dates of the ``column=YYYY-MM-DD`` folders below ``root`` (one listing level)."""
+    dates = []
+    for value in partition_values(spark, root, column):
+        try:
+            dates.append(dt.date.fromisoformat(value))
+        except ValueError:
+            continue
+    return sorted(dates)
 
 
 def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
@@ -43,12 +83,7 @@ def latest_partition_date(spark: SparkSession, root: str, column: str = "process
 
     Dates compare as dates. Fails when the table has no such folder.
     """
-    dates = []
-    for value in partition_values(spark, root, column):
-        try:
-            dates.append(dt.date.fromisoformat(value))
-        except ValueError:
-            continue
+    dates = partition_dates(spark, root, column)
     if not dates:
         raise FileNotFoundError(f"no {column}= partition under {root}")
     return max(dates)

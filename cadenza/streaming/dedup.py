@@ -35,6 +35,7 @@ from cadenza.operators import quality
 from cadenza.schemas import PLAY_KEY, STREAMS
 from cadenza.sinks.partitioned import replace_partitions, write_partitions
 from cadenza.sources import fs
+from cadenza.sources.partitions import partition_dates, read_partitions
 
 
 @dataclass
@@ -87,10 +88,17 @@ def dedup_batch(batch: DataFrame, batch_id: int, layout: DedupLayout,
         complete = complete.where(F.col("listen_time") >= F.lit(watermark))
     first = quality.dedup_plays(complete)
     if fs.exists(spark, layout.keys):
-        recent = spark.read.schema(KEY_STATE).parquet(layout.keys).where(F.col("batch_id") < batch_id)
+        # Only days at or after the watermark can hold a key still to match,
+        # so only their folders are listed and read: the state read per batch
+        # is bounded by the lateness window, not by the history.
+        # Collected timestamps are naive local times; folders are UTC days.
+        first_day = None if watermark is None else watermark.astimezone(dt.timezone.utc).date()
+        days = [d for d in partition_dates(spark, layout.keys, "event_date")
+                if first_day is None or d >= first_day]
+        recent = read_partitions(spark, layout.keys, "event_date", days, KEY_STATE) \
+            .where(F.col("batch_id") < batch_id)
         if watermark is not None:
-            recent = recent.where((F.col("event_date") >= F.lit(watermark.date()))
-                                  & (F.col("listen_time") >= F.lit(watermark)))
+            recent = recent.where(F.col("listen_time") >= F.lit(watermark))
         first = first.join(recent.select(*PLAY_KEY), list(PLAY_KEY), "left_anti")
     emitted = first.withColumn("batch_id", F.lit(batch_id).cast("long"))
     count = replace_partitions(emitted, layout.output, "batch_id", [batch_id])

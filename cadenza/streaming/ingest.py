@@ -39,6 +39,7 @@ from cadenza.plans.publish import publish_metrics
 from cadenza.schemas import GENRE_METRICS, PLAY_KEY, STREAMS
 from cadenza.sinks.partitioned import replace_partitions, write_partitions
 from cadenza.sources import fs
+from cadenza.sources.partitions import read_partitions
 
 
 @dataclass
@@ -91,13 +92,9 @@ def play_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigg
 
 def _stored_keys(spark: SparkSession, layout: StreamLayout, days: list[dt.date],
                  with_null_day: bool, batch_id: int) -> DataFrame:
-    if not fs.exists(spark, layout.keys):
-        return spark.createDataFrame([], KEY_SCHEMA)
-    stored = spark.read.schema(KEY_SCHEMA).parquet(layout.keys)
-    on_days = F.col("event_date").isin([str(d) for d in days]) if days else F.lit(False)
-    if with_null_day:
-        on_days = on_days | F.col("event_date").isNull()
-    return stored.where(on_days & (F.col("batch_id") < batch_id))
+    # Only the folders of the touched listening days are listed and read.
+    stored = read_partitions(spark, layout.keys, "event_date", days, KEY_SCHEMA, include_null=with_null_day)
+    return stored.where(F.col("batch_id") < batch_id)
 
 
 def _touched_days(deduped: DataFrame) -> tuple[list[dt.date], bool]:
@@ -152,7 +149,7 @@ def refresh_days(spark: SparkSession, layout: StreamLayout, days: list[dt.date],
     """Recompute the event-day genre KPIs of ``days`` from all clean plays."""
     if not fs.exists(spark, layout.validated):
         return
-    plays = read_validated(spark, layout).where(F.col("event_date").isin([str(d) for d in days]))
+    plays = read_partitions(spark, layout.validated, "event_date", days)
     metrics = kpis.genre_metrics(kpis.with_metric_date(plays, kpis.event_day_basis()))
     replace_partitions(metrics, layout.kpis, "metric_date", days)
     touched = spark.read.schema(GENRE_METRICS).parquet(layout.kpis).where(

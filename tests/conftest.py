@@ -75,9 +75,8 @@ def normalize(value):
     if isinstance(value, pd.Timestamp):
         value = value.to_pydatetime()
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value.isoformat()
+        # Spark returns naive datetimes in the process's local time zone.
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
     return value
