@@ -39,7 +39,7 @@ from cadenza.schemas import (
 )
 from cadenza.session import work_root
 from cadenza.sinks.archive import archive_partition
-from cadenza.sinks.audit import append_status
+from cadenza.sinks.audit import SUCCESS, StageOutcome, append_status, run_stage
 from cadenza.sinks.serving import read_store, write_store
 from cadenza.sources import fs
 from cadenza.sources.partitions import read_partition, read_partitioned
@@ -59,12 +59,22 @@ def _validated(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # Validation outputs -------------------------------------------------------
 
+def _validate_stage(spark: SparkSession, streams, users, songs, layout: RunLayout, run_date: str):
+    def body() -> StageOutcome:
+        counts = validate_and_enrich_job(streams, users, songs, layout.outputs, run_date)
+        return StageOutcome("validate_and_enrich", run_date, SUCCESS, counts["validated"],
+                            ", ".join(f"{k}={v}" for k, v in counts.items()))
+
+    return run_stage(spark, layout.audit, "validate_and_enrich", run_date, body)
+
+
 def validate_and_enrich(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Run the validation job into a fresh folder; return the clean plays it wrote."""
+    """Run the validation job into a fresh folder (auditing the stage); return
+    the clean plays it wrote."""
     streams, users, songs = read_inputs(spark, sf_dir)
-    root = work_root(spark, "validate")
-    validate_and_enrich_job(streams, users, songs, root, run_date)
-    return read_partition(spark, output_paths(root)["validated"], "processed_date", run_date)
+    layout = RunLayout(work_root(spark, "validate"))
+    _validate_stage(spark, streams, users, songs, layout, run_date)
+    return read_partition(spark, output_paths(layout.outputs)["validated"], "processed_date", run_date)
 
 
 def quarantine_users(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -142,12 +152,15 @@ def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
 # KPIs and rankings --------------------------------------------------------
 
 def compute_kpis(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Validate, then run the KPI job for ``run_date``; return the genre metrics written."""
+    """Validate, then run the KPI job for ``run_date`` (auditing both stages);
+    return the genre metrics written."""
     streams, users, songs = read_inputs(spark, sf_dir)
-    root = work_root(spark, "kpis")
-    validate_and_enrich_job(streams, users, songs, root, run_date)
-    compute_kpis_job(spark, output_paths(root)["validated"], f"{root}/metrics", run_date)
-    return read_partition(spark, metrics_paths(f"{root}/metrics")["daily_genre_metrics"],
+    layout = RunLayout(work_root(spark, "kpis"))
+    _validate_stage(spark, streams, users, songs, layout, run_date)
+    run_stage(spark, layout.audit, "compute_kpis", run_date,
+              lambda: compute_kpis_job(spark, output_paths(layout.outputs)["validated"], layout.metrics,
+                                       run_date))
+    return read_partition(spark, metrics_paths(layout.metrics)["daily_genre_metrics"],
                           "metric_date", run_date, GENRE_METRICS) \
         .select(*GENRE_METRICS.names)
 

@@ -163,3 +163,14 @@ def test_daily_run_statuses(spark, sf0001, scratch):
         ("publish_kpis", "SUCCESS_NO_DATA", 0)]
     assert read_partitioned(spark, layout.archive).where(F.col("processed_date") == "2026-04-20").count() \
         == outcomes[0].row_count
+
+
+def test_daily_run_stops_at_a_failed_stage(spark, scratch):
+    from cadenza.plans.daily import RunLayout, daily_run
+    streams, users, songs = golden_tables(spark)
+    layout = RunLayout(scratch)
+    with pytest.raises(MissingColumnsError):
+        daily_run(spark, streams, users.drop("user_age"), songs, layout, "2024-06-25")
+    rows = [(r.job_name, r.status) for r in read_audit(spark, layout.audit).collect()]
+    assert rows == [("validate_and_enrich", "FAILED")]
+    assert "user_age" in read_audit(spark, layout.audit).first().message
