@@ -78,66 +78,80 @@ def validate_and_enrich(spark: SparkSession, sf_dir: str, run_date: str = RUN_DA
 
 
 def quarantine_users(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Deduplicated user rows missing an id, name or age, stamped with the run date."""
     return stamp(_sets(spark, sf_dir).bad_users, run_date)
 
 
 def quarantine_songs(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Deduplicated song rows missing an id, genre or duration, stamped with the run date."""
     return stamp(_sets(spark, sf_dir).bad_songs, run_date)
 
 
 def quarantine_streams(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Deduplicated plays missing a user, track or listen time, stamped with the run date."""
     return stamp(_sets(spark, sf_dir).bad_streams, run_date)
 
 
 def quarantine_joined(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Enriched plays failing the range rule (length or age not positive), stamped with the run date."""
     return stamp(_sets(spark, sf_dir).bad_joined, run_date)
 
 
 def clean_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The user dimension after deduplication and the mandatory-field check."""
     return quality.clean_users(read_table(spark, sf_dir, "users"))
 
 
 def clean_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The song dimension after deduplication and the mandatory-field check."""
     return quality.clean_songs(read_table(spark, sf_dir, "songs"))
 
 
 def dedup_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per play key over the whole log: its earliest-arriving copy."""
     return quality.dedup_plays(read_table(spark, sf_dir, "streams"))
 
 
 def orphan_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Complete plays whose song or user is unknown or rejected, with the missing side."""
     sets = _sets(spark, sf_dir)
     return enrich_ops.orphan_plays(sets.present_plays, sets.clean_songs, sets.clean_users)
 
 
 def play_dispositions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every raw play row, repeats included, labelled with its fate in validation."""
     sets = _sets(spark, sf_dir)
     return reports.play_dispositions(read_table(spark, sf_dir, "streams"), sets.clean_songs,
                                      sets.clean_users)
 
 
 def validation_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw plays per landing day and fate, for data-quality reporting."""
     sets = _sets(spark, sf_dir)
     return reports.validation_summary(read_table(spark, sf_dir, "streams"), sets.clean_songs,
                                       sets.clean_users)
 
 
 def landing_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per landed file, how its rows fared in validation."""
     sets = _sets(spark, sf_dir)
     return reports.landing_file_audit(read_table(spark, sf_dir, "streams"), sets.clean_songs,
                                       sets.clean_users)
 
 
 def duplicate_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Play keys delivered more than once, with copies, files and arrival span."""
     return reports.duplicate_deliveries(read_table(spark, sf_dir, "streams"))
 
 
 def dimension_key_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """User and song ids occurring more than once, and how many distinct versions."""
     return reports.dimension_key_conflicts(read_table(spark, sf_dir, "users"),
                                            read_table(spark, sf_dir, "songs"))
 
 
 def dimension_quality_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """User and song rows kept, rejected for missing fields, or dropped as duplicates."""
     users = quality.dimension_outcomes(read_table(spark, sf_dir, "users"), USER_KEY, USER_ORDER,
                                        USER_MANDATORY, "users")
     songs = quality.dimension_outcomes(read_table(spark, sf_dir, "songs"), SONG_KEY, SONG_ORDER,
@@ -146,6 +160,7 @@ def dimension_quality_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays that landed after their listening day, by landing and listening day."""
     return reports.late_arrivals(read_table(spark, sf_dir, "streams"))
 
 
@@ -166,82 +181,100 @@ def compute_kpis(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) ->
 
 
 def top_songs_per_genre(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The three most-played songs of each genre over all clean plays, stamped with the run date."""
     dated = kpis.with_metric_date(_validated(spark, sf_dir), kpis.run_date_basis(run_date))
     return kpis.top_songs(dated, 3)
 
 
 def top_genres(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The five most-played genres over all clean plays, stamped with the run date."""
     dated = kpis.with_metric_date(_validated(spark, sf_dir), kpis.run_date_basis(run_date))
     return kpis.top_genres(dated, 5)
 
 
 def song_play_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean plays per song with its genre and name: the input of the top-songs ranking."""
     return kpis.song_play_counts(_validated(spark, sf_dir))
 
 
 def genre_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every genre ranked by clean plays."""
     return kpis.genre_rank(_validated(spark, sf_dir))
 
 
 def user_genre_listening_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays and summed track length per genre and listener."""
     return kpis.user_genre_listening_time(_validated(spark, sf_dir))
 
 
 def event_day_genre_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Genre KPIs per UTC listening day."""
     dated = kpis.with_metric_date(_validated(spark, sf_dir), kpis.event_day_basis())
     return kpis.genre_metrics(dated)
 
 
 def event_day_top_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three most-played songs of each genre on each listening day."""
     dated = kpis.with_metric_date(_validated(spark, sf_dir), kpis.event_day_basis())
     return kpis.top_songs(dated, 3)
 
 
 def event_day_top_genres(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five most-played genres on each listening day."""
     dated = kpis.with_metric_date(_validated(spark, sf_dir), kpis.event_day_basis())
     return kpis.top_genres(dated, 5)
 
 
 def genre_unique_listeners_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exact plays and sketch-estimated distinct listeners per genre and listening day."""
     dated = kpis.with_metric_date(_validated(spark, sf_dir), kpis.event_day_basis())
     return kpis.genre_unique_listeners_approx(dated)
 
 
 def daily_active_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct listeners, plays and listening time per listening day."""
     return kpis.daily_active_listeners(_validated(spark, sf_dir))
 
 
 def daily_active_listeners_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw-log rows and sketch-estimated distinct listeners per day: a cheap traffic gauge."""
     return kpis.daily_active_listeners_approx(read_table(spark, sf_dir, "streams"))
 
 
 def genre_metrics_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Genre KPIs split by the listener's stored country."""
     return kpis.genre_metrics_by_country(_validated(spark, sf_dir))
 
 
 def hourly_play_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean plays and distinct listeners per UTC hour."""
     return kpis.hourly_play_counts(_validated(spark, sf_dir))
 
 
 def top_tracks_overall(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten most-played tracks across genres."""
     return kpis.top_tracks_overall(_validated(spark, sf_dir), 10)
 
 
 def listener_top_genre(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each listener's most-played genre and its share of their plays."""
     return kpis.listener_top_genre(_validated(spark, sf_dir))
 
 
 # Serving ------------------------------------------------------------------
 
 def serving_items(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Typed, defaulted serving items from the pending KPI rows, one per key."""
     return serving.serving_items(read_table(spark, sf_dir, "pending_genre_metrics"), run_date)
 
 
 def serving_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pending KPI rows that cannot become items, with the reason."""
     return serving.serving_rejects(read_table(spark, sf_dir, "pending_genre_metrics"))
 
 
 def load_status(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Per KPI date: items to load, rows failing, and the load status."""
     return serving.load_outcomes(read_table(spark, sf_dir, "pending_genre_metrics"), run_date)
 
 
@@ -272,11 +305,13 @@ def publish_event_day_kpis(spark: SparkSession, sf_dir: str,
 
 
 def serving_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Serving items that disagree with event-day KPIs recomputed from the plays."""
     return reports.serving_reconciliation(read_table(spark, sf_dir, "served_genre_metrics"),
                                           event_day_genre_metrics(spark, sf_dir))
 
 
 def run_status_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The current status of each job and run date in the status log."""
     return reports.run_status_latest(read_table(spark, sf_dir, "job_status"))
 
 
@@ -338,12 +373,14 @@ def rerun_idempotence(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validate_landing_day(spark: SparkSession, sf_dir: str, landing_date: str = "2026-03-15",
                          run_date: str = RUN_DATE) -> DataFrame:
+    """Clean rows of the plays first delivered on one landing day."""
     streams, users, songs = read_inputs(spark, sf_dir)
     return incremental.landing_day_from_log(streams, users, songs, landing_date, run_date)
 
 
 def refresh_touched_event_days(spark: SparkSession, sf_dir: str,
                                landing_date: str = "2026-03-20") -> DataFrame:
+    """After one landing day, the refreshed event-day KPIs of the days it touched."""
     streams, users, songs = read_inputs(spark, sf_dir)
     layout = _seeded_store(spark, sf_dir, "refresh")
     return incremental.refresh_from_log(spark, streams, users, songs, landing_date, layout)
@@ -353,8 +390,10 @@ def refresh_touched_event_days(spark: SparkSession, sf_dir: str,
 # Trends -------------------------------------------------------------------
 
 def genre_daily_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per genre and listening day, plays against the previous calendar day."""
     return trends.genre_daily_trend(_validated(spark, sf_dir))
 
 
 def listener_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per listening day, listeners who also listened the day before or in the week before."""
     return trends.listener_retention(_validated(spark, sf_dir))
