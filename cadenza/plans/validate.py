@@ -82,12 +82,6 @@ def output_paths(root: str) -> dict[str, str]:
     return paths
 
 
-def labelled_plays(streams: DataFrame, sets: ValidationSets) -> DataFrame:
-    """Every deduplicated play with its enrichment and outcome ``reason``, in
-    one pass over the deduplicated plays."""
-    return enrich_ops.label_plays(quality.dedup_plays(streams), sets.clean_songs, sets.clean_users)
-
-
 def validate_and_enrich_job(streams: DataFrame, users: DataFrame, songs: DataFrame,
                             root: str, run_date: str | dt.date) -> dict[str, int]:
     """Write the clean plays, the four quarantine sets and the orphan plays
@@ -95,15 +89,25 @@ def validate_and_enrich_job(streams: DataFrame, users: DataFrame, songs: DataFra
 
     Every write replaces only ``run_date``; a quarantine set with no rows
     leaves no folder for that date. The plays are deduplicated, joined and
-    labelled once; that labelled set is persisted and split three ways (clean,
-    joined rejects, null rejects), so no output repeats the shuffles. Returns
-    row counts.
+    labelled once, in one pass; that labelled set is persisted and split four
+    ways (clean, joined rejects, null rejects, orphans), and each dimension is
+    deduplicated once for both its join side and its quarantine, so no output
+    repeats a shuffle. Returns row counts.
     """
-    sets = plan_validation(streams, users, songs)
+    quality.require_columns(users, USER_REQUIRED, "users")
+    quality.require_columns(songs, SONG_REQUIRED, "songs")
+    quality.require_columns(streams, PLAY_REQUIRED, "streams")
     paths = output_paths(root)
-    labelled = labelled_plays(streams, sets).persist(StorageLevel.MEMORY_AND_DISK)
-    enriched_columns = sets.enriched.columns
-    play_columns = sets.bad_streams.columns
+    # Each dimension is deduplicated once; its clean rows feed the joins and
+    # its rejected rows the quarantine.
+    users_dedup = quality.dedup_users(users).persist(StorageLevel.MEMORY_AND_DISK)
+    songs_dedup = quality.dedup_songs(songs).persist(StorageLevel.MEMORY_AND_DISK)
+    good_users, bad_users = quality.split_missing(users_dedup, USER_MANDATORY)
+    good_songs, bad_songs = quality.split_missing(songs_dedup, SONG_MANDATORY)
+    labelled = enrich_ops.label_plays(quality.dedup_plays(streams), good_songs, good_users) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    enriched_columns = [c for c in labelled.columns if c not in ("reason", "missing")]
+    play_columns = streams.columns
     reason = F.col("reason")
     try:
         counts = {
@@ -121,8 +125,10 @@ def validate_and_enrich_job(streams: DataFrame, users: DataFrame, songs: DataFra
                       run_date),
                 paths["bad_orphans"], "processed_date", run_date),
         }
+        for name, df in (("bad_users", bad_users), ("bad_songs", bad_songs)):
+            counts[name] = replace_partition(stamp(df, run_date), paths[name], "processed_date", run_date)
     finally:
         labelled.unpersist()
-    for name, df in (("bad_users", sets.bad_users), ("bad_songs", sets.bad_songs)):
-        counts[name] = replace_partition(stamp(df, run_date), paths[name], "processed_date", run_date)
+        users_dedup.unpersist()
+        songs_dedup.unpersist()
     return counts
