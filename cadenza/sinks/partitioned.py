@@ -51,7 +51,7 @@ def replace_partitions(df: DataFrame, root: str, column: str,
     written, present = write_partitions(df, root, column)
     for value in values:
         if value not in present:
-            fs.delete_tree(spark, fs.partition_path(root, column, value))
+            fs.delete_partition(spark, root, column, value)
     return written
 
 

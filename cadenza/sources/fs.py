@@ -44,13 +44,41 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
                   for s in fs.listStatus(jpath) if s.isFile())
 
 
+class ForeignContentError(RuntimeError):
+    """A folder to remove holds files that no Spark write produced."""
+
+
+def _written_by_spark(name: str) -> bool:
+    return (name.startswith("part-") or name in ("_SUCCESS", "_committed", "_started")
+            or name.startswith(("._", ".part-")) or name.endswith(".crc"))
+
+
 def delete_tree(spark: SparkSession, path: str) -> bool:
-    """Delete a folder this library wrote (a partition it replaces or moves)."""
+    """Delete a folder of Spark-written files (staging output of this run)."""
     fs, jpath = _fs_and_path(spark, path)
     if fs.exists(jpath):
         return bool(fs.delete(jpath, True))
     return False
 
 
+def delete_partition(spark: SparkSession, root: str, column: str, value: str) -> bool:
+    """Remove one ``column=value`` folder of a table written by these jobs.
+
+    Only the partition folder is touched, never the table root, and only
+    when every file in it is Spark writer output (part files and markers);
+    anything else raises ``ForeignContentError`` and nothing is removed.
+    """
+    path = partition_path(root, column, value)
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return False
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not _written_by_spark(name):
+            raise ForeignContentError(f"{path} holds {name}, which this job did not write")
+    return bool(fs.delete(jpath, True))
+
+
 def partition_path(root: str, column: str, value: str) -> str:
     return f"{root.rstrip('/')}/{column}={value}"

@@ -174,3 +174,13 @@ def test_daily_run_stops_at_a_failed_stage(spark, scratch):
     rows = [(r.job_name, r.status) for r in read_audit(spark, layout.audit).collect()]
     assert rows == [("validate_and_enrich", "FAILED")]
     assert "user_age" in read_audit(spark, layout.audit).first().message
+
+
+def test_partition_removal_refuses_foreign_files(spark, scratch):
+    spark.createDataFrame([(1, "2026-03-01")], "x int, d string").write.partitionBy("d").parquet(f"{scratch}/t")
+    # A file made up for the test, standing in for data some other tool put there.
+    with open(f"{scratch}/t/d=2026-03-01/notes.txt", "w") as handle:
+        handle.write("kept\n")
+    with pytest.raises(fs.ForeignContentError):
+        fs.delete_partition(spark, f"{scratch}/t", "d", "2026-03-01")
+    assert fs.exists(spark, f"{scratch}/t/d=2026-03-01/notes.txt")
