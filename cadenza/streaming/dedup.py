@@ -13,8 +13,8 @@ The rule is therefore applied in ``foreachBatch`` with explicit state:
 
 * emitted keys, partitioned by listening day, of which a micro-batch reads
   only the days at or after its watermark (bounded by the window);
-* one row per micro-batch with its greatest ``listen_time``, from which the
-  next watermark is derived.
+* one row per micro-batch with the greatest ``listen_time`` seen so far, from
+  which the next watermark is derived (a batch reads only its predecessor's).
 
 Every write is scoped to ``batch_id=<id>`` with a partition overwrite and
 every state read ignores the current batch, so replaying a micro-batch after a
@@ -66,13 +66,26 @@ MARKS = T.StructType([T.StructField("max_listen_time", T.TimestampType()),
                       T.StructField("batch_id", T.LongType())])
 
 
+def _seen_before(spark: SparkSession, layout: DedupLayout, batch_id: int) -> dt.datetime | None:
+    """Greatest ``listen_time`` of all micro-batches before ``batch_id``.
+
+    Each batch's mark holds the running maximum, so the previous batch's mark
+    alone answers; only when it is missing are the earlier marks scanned.
+    """
+    if not fs.exists(spark, layout.marks) or batch_id == 0:
+        return None
+    previous = fs.partition_path(layout.marks, "batch_id", str(batch_id - 1))
+    if fs.exists(spark, previous):
+        marks = spark.read.schema(MARKS).option("basePath", layout.marks).parquet(previous)
+    else:
+        marks = spark.read.schema(MARKS).parquet(layout.marks).where(F.col("batch_id") < batch_id)
+    return marks.agg(F.max("max_listen_time")).first()[0]
+
+
 def batch_watermark(spark: SparkSession, layout: DedupLayout, batch_id: int,
                     delay: dt.timedelta) -> dt.datetime | None:
     """Greatest ``listen_time`` of earlier micro-batches minus ``delay``."""
-    if not fs.exists(spark, layout.marks):
-        return None
-    seen = (spark.read.schema(MARKS).parquet(layout.marks)
-            .where(F.col("batch_id") < batch_id).agg(F.max("max_listen_time")).first()[0])
+    seen = _seen_before(spark, layout, batch_id)
     return None if seen is None else seen - delay
 
 
@@ -81,7 +94,8 @@ def dedup_batch(batch: DataFrame, batch_id: int, layout: DedupLayout,
     """Emit one micro-batch's new, timely plays; returns how many were emitted."""
     spark = batch.sparkSession
     plays = batch.select(*STREAMS.names)
-    watermark = batch_watermark(spark, layout, batch_id, delay)
+    seen = _seen_before(spark, layout, batch_id)
+    watermark = None if seen is None else seen - delay
     complete = plays.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull()
                            & F.col("listen_time").isNotNull())
     if watermark is not None:
@@ -107,8 +121,9 @@ def dedup_batch(batch: DataFrame, batch_id: int, layout: DedupLayout,
         keys = stored.select(*PLAY_KEY, utc_date("listen_time").alias("event_date"),
                              F.lit(batch_id).cast("long").alias("batch_id"))
         write_partitions(keys, layout.keys, ["event_date", "batch_id"])
-    mark = plays.agg(F.max("listen_time").alias("max_listen_time")) \
-        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+    # The mark is the running maximum over this and all earlier batches.
+    running = F.max("listen_time") if seen is None else F.greatest(F.max("listen_time"), F.lit(seen))
+    mark = plays.agg(running.alias("max_listen_time")).withColumn("batch_id", F.lit(batch_id).cast("long"))
     replace_partitions(mark, layout.marks, "batch_id", [batch_id])
     return count
 
