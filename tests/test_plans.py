@@ -43,7 +43,7 @@ def test_partition_read_prunes_and_projects(spark, scratch):
     assert [r.x for r in df.collect()] == [2]
 
 
-def test_null_checks_reach_the_scan(spark, sf0001):
+def test_null_filters_reach_the_scan(spark, sf0001):
     streams, users, songs = read_inputs(spark, sf0001)
     plan = _plan(plan_validation(streams, users, songs).validated)
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(track_id), IsNotNull(listen_time)" in plan \
