@@ -11,8 +11,9 @@ previous micro-batch's watermark (it keeps one watermark for late rows and a
 newer one for state eviction), so it admits some plays this rule calls late.
 The rule is therefore applied in ``foreachBatch`` with explicit state:
 
-* emitted keys, partitioned by listening day, of which a micro-batch reads
-  only the days at or after its watermark (bounded by the window);
+* the emitted plays themselves, partitioned by listening day and batch, of
+  which a micro-batch reads the key columns of the days at or after its
+  watermark (bounded by the window);
 * one row per micro-batch with the greatest ``listen_time`` seen so far, from
   which the next watermark is derived (a batch reads only its predecessor's).
 
@@ -24,16 +25,17 @@ failure gives the same result; progress is in the query checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions import utc_date
 from cadenza.operators import quality
 from cadenza.schemas import PLAY_KEY, STREAMS
-from cadenza.sinks.partitioned import replace_partitions, write_partitions
+from cadenza.sinks.partitioned import write_partitions
 from cadenza.sources import fs
 from cadenza.sources.partitions import partition_dates, read_partitions
 
@@ -46,10 +48,6 @@ class DedupLayout:
     def output(self) -> str:
         return f"{self.root}/deduped"
 
-    @property
-    def keys(self) -> str:
-        return f"{self.root}/_state/keys"
-
     @property
     def marks(self) -> str:
         return f"{self.root}/_state/marks"
@@ -59,9 +57,6 @@ class DedupLayout:
         return f"{self.root}/_checkpoint"
 
 
-KEY_STATE = T.StructType([STREAMS["user_id"], STREAMS["track_id"], STREAMS["listen_time"],
-                          T.StructField("event_date", T.DateType()),
-                          T.StructField("batch_id", T.LongType())])
 MARKS = T.StructType([T.StructField("max_listen_time", T.TimestampType()),
                       T.StructField("batch_id", T.LongType())])
 
@@ -89,42 +84,57 @@ def batch_watermark(spark: SparkSession, layout: DedupLayout, batch_id: int,
     return None if seen is None else seen - delay
 
 
+def _recent_keys(spark: SparkSession, layout: DedupLayout, watermark: dt.datetime | None,
+                 batch_id: int) -> DataFrame | None:
+    """Keys emitted by earlier batches that can still repeat: the output folders
+    of listening days at or after the watermark, key columns only."""
+    if not fs.exists(spark, layout.output):
+        return None
+    # Collected timestamps are naive local times; folders are UTC days.
+    first_day = None if watermark is None else watermark.astimezone(dt.timezone.utc).date()
+    days = [d for d in partition_dates(spark, layout.output, "event_date")
+            if first_day is None or d >= first_day]
+    recent = read_partitions(spark, layout.output, "event_date", days, OUTPUT, include_null=False) \
+        .where(F.col("batch_id") < batch_id)
+    if watermark is not None:
+        recent = recent.where(F.col("listen_time") >= F.lit(watermark))
+    return recent.select(*PLAY_KEY)
+
+
+OUTPUT = T.StructType(STREAMS.fields + [T.StructField("event_date", T.DateType()),
+                                        T.StructField("batch_id", T.LongType())])
+
+
 def dedup_batch(batch: DataFrame, batch_id: int, layout: DedupLayout,
                 delay: dt.timedelta = dt.timedelta(days=2)) -> int:
-    """Emit one micro-batch's new, timely plays; returns how many were emitted."""
+    """Emit one micro-batch's new, timely plays; returns how many were emitted.
+
+    The output is partitioned by listening day and batch, and doubles as the
+    state: later batches look up their keys in it. The batch's greatest
+    ``listen_time`` is observed during the same write.
+    """
     spark = batch.sparkSession
-    plays = batch.select(*STREAMS.names)
     seen = _seen_before(spark, layout, batch_id)
     watermark = None if seen is None else seen - delay
+    observation = Observation(f"batch_max_{batch_id}_{uuid.uuid4().hex[:8]}")
+    plays = batch.select(*STREAMS.names).observe(
+        observation, F.max("listen_time").alias("max_listen_time"))
     complete = plays.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull()
                            & F.col("listen_time").isNotNull())
     if watermark is not None:
         complete = complete.where(F.col("listen_time") >= F.lit(watermark))
     first = quality.dedup_plays(complete)
-    if fs.exists(spark, layout.keys):
-        # Only days at or after the watermark can hold a key still to match,
-        # so only their folders are listed and read: the state read per batch
-        # is bounded by the lateness window, not by the history.
-        # Collected timestamps are naive local times; folders are UTC days.
-        first_day = None if watermark is None else watermark.astimezone(dt.timezone.utc).date()
-        days = [d for d in partition_dates(spark, layout.keys, "event_date")
-                if first_day is None or d >= first_day]
-        recent = read_partitions(spark, layout.keys, "event_date", days, KEY_STATE) \
-            .where(F.col("batch_id") < batch_id)
-        if watermark is not None:
-            recent = recent.where(F.col("listen_time") >= F.lit(watermark))
-        first = first.join(recent.select(*PLAY_KEY), list(PLAY_KEY), "left_anti")
-    emitted = first.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    count = replace_partitions(emitted, layout.output, "batch_id", [batch_id])
-    stored = spark.read.parquet(f"{layout.output}/batch_id={batch_id}") if count else None
-    if stored is not None:
-        keys = stored.select(*PLAY_KEY, utc_date("listen_time").alias("event_date"),
-                             F.lit(batch_id).cast("long").alias("batch_id"))
-        write_partitions(keys, layout.keys, ["event_date", "batch_id"])
-    # The mark is the running maximum over this and all earlier batches.
-    running = F.max("listen_time") if seen is None else F.greatest(F.max("listen_time"), F.lit(seen))
-    mark = plays.agg(running.alias("max_listen_time")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    replace_partitions(mark, layout.marks, "batch_id", [batch_id])
+    recent = _recent_keys(spark, layout, watermark, batch_id)
+    if recent is not None:
+        first = first.join(recent, list(PLAY_KEY), "left_anti")
+    emitted = (first.withColumn("event_date", utc_date("listen_time"))
+               .withColumn("batch_id", F.lit(batch_id).cast("long")))
+    count, _ = write_partitions(emitted, layout.output, ["event_date", "batch_id"])
+    batch_max = observation.get.get("max_listen_time")
+    running = max([t for t in (seen, batch_max) if t is not None], default=None)
+    spark.createDataFrame([(running, batch_id)], MARKS).coalesce(1) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("batch_id").parquet(layout.marks)
     return count
 
 
@@ -142,4 +152,4 @@ def start_dedup(plays: DataFrame, layout: DedupLayout, delay: dt.timedelta = dt.
 
 
 def read_deduped(spark: SparkSession, layout: DedupLayout) -> DataFrame:
-    return spark.read.schema(STREAMS).parquet(layout.output).select(*STREAMS.names)
+    return spark.read.schema(OUTPUT).parquet(layout.output).select(*STREAMS.names)
