@@ -49,3 +49,14 @@ def test_gate_non_empty(spark, scratch):
 
 def test_run_date_is_the_timestamp_date_part(spark):
     assert run_date_of(spark, "2026-04-20T23:30:00+00:00") == "2026-04-20"
+
+
+def test_command_line_validates_one_day(spark, sf0001, scratch, capsys):
+    import json
+
+    from cadenza.cli import main
+    main(["validate", "--inputs", sf0001, "--root", scratch,
+          "--execution-timestamp", "2026-04-20T01:00:00+00:00"])
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert counts["validated"] > 0
+    assert spark.read.parquet(f"{scratch}/validated").count() == counts["validated"]
