@@ -19,15 +19,21 @@ from pyspark.sql import functions as F
 from cadenza.sources import fs
 
 
-def write_partitions(df: DataFrame, root: str, column: str | Sequence[str]) -> tuple[int, set[str]]:
+def write_partitions(df: DataFrame, root: str, column: str | Sequence[str],
+                     cluster: bool = False) -> tuple[int, set[str]]:
     """Write ``df`` partitioned by ``column`` (or columns), replacing the
     partitions it holds.
 
-    Returns the number of rows written and the values of the first partition
-    column written; both are gathered by the write's own job (the value set
-    is bounded by the number of dates).
+    ``cluster`` first gathers each partition's rows into one task, so a small
+    table (KPIs, serving items) gets one file per date instead of one per task
+    and date; leave it off for large tables. Returns the number of rows
+    written and the values of the first partition column written; both are
+    gathered by the write's own job (the value set is bounded by the number of
+    dates).
     """
     columns = [column] if isinstance(column, str) else list(column)
+    if cluster:
+        df = df.repartition(*columns)
     observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"),
                           F.collect_set(F.col(columns[0]).cast("string")).alias("values"))
@@ -40,7 +46,7 @@ def write_partitions(df: DataFrame, root: str, column: str | Sequence[str]) -> t
 
 
 def replace_partitions(df: DataFrame, root: str, column: str,
-                       values: Iterable[str | dt.date]) -> int:
+                       values: Iterable[str | dt.date], cluster: bool = False) -> int:
     """Replace the given dates of a table with the rows of ``df``.
 
     Dates in ``values`` that ``df`` has no rows for end up absent, so a rerun
@@ -48,7 +54,7 @@ def replace_partitions(df: DataFrame, root: str, column: str,
     """
     spark = df.sparkSession
     values = [str(v) for v in values]
-    written, present = write_partitions(df, root, column)
+    written, present = write_partitions(df, root, column, cluster)
     for value in values:
         if value not in present:
             fs.delete_partition(spark, root, column, value)

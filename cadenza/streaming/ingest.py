@@ -151,7 +151,7 @@ def refresh_days(spark: SparkSession, layout: StreamLayout, days: list[dt.date],
         return
     plays = read_partitions(spark, layout.validated, "event_date", days)
     metrics = kpis.genre_metrics(kpis.with_metric_date(plays, kpis.event_day_basis()))
-    replace_partitions(metrics, layout.kpis, "metric_date", days)
+    replace_partitions(metrics, layout.kpis, "metric_date", days, cluster=True)
     touched = spark.read.schema(GENRE_METRICS).parquet(layout.kpis).where(
         F.col("metric_date").isin([str(d) for d in days]))
     publish_metrics(touched, layout.serving, layout.staging, max(days), loaded_at)
