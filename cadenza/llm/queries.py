@@ -5,13 +5,16 @@ The functions take the session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.llm.main_text import extract_main_text
 from cadenza.llm.mixing import mix_sources
 from cadenza.llm.packing import pack_documents
+from cadenza.llm.quality import judge_quality, quality_model
 from cadenza.llm.sharding import shard_documents
 from cadenza.llm.tokens import count_tokens, tokenizer_path
+from cadenza.llm.toxicity import toxicity_model, toxicity_score
 from cadenza.llm.vector_search import top_k_inner_products
 from cadenza.session import work_root
 
@@ -52,3 +55,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best inner products for every hundredth vector id, against all vectors."""
     return top_k_inner_products(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept."""
+    docs = table(spark, folder, "documents")
+    return judge_quality(docs, quality_model(docs, table(spark, folder, "labels")))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A fifth of all ids, whose labels are never learned from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, from a model that has not seen the held-out labels."""
+    docs = table(spark, folder, "documents")
+    model = toxicity_model(docs, table(spark, folder, "labels").where(~held_out()))
+    return (docs.select("doc_id", held_out().alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article without menus, adverts, notices, comments and markup."""
+    pages = table(spark, folder, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
