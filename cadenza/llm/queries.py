@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.main_text import extract_main_text
 from cadenza.llm.mixing import mix_sources
+from cadenza.llm.near_duplicates import duplicate_groups
 from cadenza.llm.packing import pack_documents
 from cadenza.llm.quality import judge_quality, quality_model
 from cadenza.llm.sharding import shard_documents
@@ -80,3 +81,8 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's article without menus, adverts, notices, comments and markup."""
     pages = table(spark, folder, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id of its group of exact and near copies."""
+    return duplicate_groups(table(spark, folder, "documents")).select("doc_id", "group_id")
