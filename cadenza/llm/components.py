@@ -6,13 +6,18 @@ rows: groups are only aggregated or joined, never gathered.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORDERS = 3
+#: Buckets up to this size are compared member by member where leaders leave them divided.
+SMALL = 64
 
 
-def leader_pairs(members: DataFrame) -> DataFrame:
+def leader_pairs(members: DataFrame, seed: int = 0) -> DataFrame:
     """Pair every member of a bucket with the bucket's leader: ``a`` leads, ``b`` follows.
 
     ``members`` is a stored table of ``bucket`` and ``node`` (longs). Pairs grow with the
@@ -20,14 +25,46 @@ def leader_pairs(members: DataFrame) -> DataFrame:
     random orders, picked by the bucket: similar nodes share many buckets, so they meet
     under several leaders, while a large group still yields few distinct pairs.
     """
-    order = F.xxhash64("node", F.pmod(F.col("bucket"), F.lit(ORDERS)))
-    leaders = (members.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node")).alias("lead"),
-                                             F.max("node").alias("high"), F.min("node").alias("low"))
-               .where("low < high").select("bucket", F.col("lead.node").alias("a")).checkpoint())
+    order = F.xxhash64("node", F.pmod(F.col("bucket"), F.lit(ORDERS)) + seed * ORDERS)
+    leaders = (members.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node")).alias("lead"))
+               .select("bucket", F.col("lead.node").alias("a")).checkpoint())
     return (members.join(leaders, "bucket").where(F.col("a") != F.col("node"))
             .select("a", F.col("node").alias("b")).distinct())
 
 
+def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Join nodes that share a bucket and pass ``verify``; return ``node`` and ``root``.
+
+    ``verify`` takes pairs (``a``, ``b``) and returns those that are links. Leaders are
+    compared with their buckets first, which settles most. Buckets whose members still
+    belong to different groups are looked at again: small ones compare all members of
+    different groups, larger ones get new leaders for as long as that finds links.
+    """
+    shared = (members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+              .where("low < high").select("bucket").checkpoint())
+    members = members.join(shared, "bucket").select("bucket", "node").checkpoint()
+    seen = leader_pairs(members).checkpoint()
+    links = verify(seen).checkpoint()
+    for seed in count(1):
+        roots = connected_components(links)
+        labelled = members.join(roots, "node", "left").select(
+            "bucket", "node", F.coalesce("root", "node").alias("root")).checkpoint()
+        divided = (labelled.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+                   .where("low < high").select("bucket", "size").checkpoint())
+        divided = labelled.join(divided, "bucket").checkpoint()
+        small, large = divided.where(F.col("size") <= SMALL), divided.where(F.col("size") > SMALL)
+        across = (small.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
+                  .join(small.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b")), "bucket")
+                  .where((F.col("root_a") != F.col("root_b")) & (F.col("a") < F.col("b"))).select("a", "b"))
+        pairs = (across.union(leader_pairs(large.select("bucket", "node"), seed)).distinct()
+                 .join(seen, ["a", "b"], "left_anti")
+                 .join(seen.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti").checkpoint())
+        found = verify(pairs).checkpoint()
+        if found.isEmpty():
+            return roots
+        links, seen = links.union(found), seen.union(pairs)
+
+
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Move each node's larger (or smaller) neighbours to the smallest node next to it."""
     ends = edges.select(F.col("high").alias("u"), F.col("low").alias("v"))
