@@ -32,9 +32,11 @@ def leader_pairs(members: DataFrame, seed: int = 0) -> DataFrame:
             .select("a", F.col("node").alias("b")).distinct())
 
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                  store: Callable[[DataFrame], None]) -> DataFrame:
     """Join nodes that share a bucket and pass ``verify``; return ``node`` and ``root``.
 
+    ``store`` first gets the nodes that share a bucket, to lay their contents aside.
     ``verify`` takes pairs (``a``, ``b``) and returns those that are links. Leaders are
     compared with their buckets first, which settles most. Buckets whose members still
     belong to different groups are looked at again: small ones compare all members of
@@ -42,7 +44,8 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     """
     shared = (members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low < high").select("bucket").checkpoint())
-    members = members.join(shared, "bucket").select("bucket", "node").checkpoint()
+    members = members.join(shared, "bucket").select("bucket", "node").distinct().checkpoint()
+    store(members.select("node").distinct())
     seen = leader_pairs(members).checkpoint()
     links = verify(seen).checkpoint()
     for seed in count(1):

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.llm.line_dedup import repeated_lines
 from cadenza.llm.main_text import extract_main_text
 from cadenza.llm.mixing import mix_sources
 from cadenza.llm.near_duplicates import duplicate_groups
@@ -86,3 +87,12 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id of its group of exact and near copies."""
     return duplicate_groups(table(spark, folder, "documents")).select("doc_id", "group_id")
+
+
+def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of lines, and the lines that repeat another one in the corpus."""
+    docs = table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.size(F.split(text, "\n")).alias("n_lines"))
+    return (rows.join(repeated_lines(docs), ["doc_id", "text_hash"], "left")
+            .select("doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines")))
