@@ -40,7 +40,7 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     ``verify`` takes pairs (``a``, ``b``) and returns those that are links. Leaders are
     compared with their buckets first, which settles most. Buckets whose members still
     belong to different groups are looked at again: small ones compare all members of
-    different groups, larger ones get new leaders for as long as that finds links.
+    different groups, once; larger ones get new leaders for as long as that finds links.
     """
     shared = (members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low < high").select("bucket").checkpoint())
@@ -59,7 +59,8 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
         across = (small.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
                   .join(small.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b")), "bucket")
                   .where((F.col("root_a") != F.col("root_b")) & (F.col("a") < F.col("b"))).select("a", "b"))
-        pairs = (across.union(leader_pairs(large.select("bucket", "node"), seed)).distinct()
+        pairs = leader_pairs(large.select("bucket", "node"), seed)
+        pairs = ((across.union(pairs).distinct() if seed == 1 else pairs)
                  .join(seen, ["a", "b"], "left_anti")
                  .join(seen.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti").checkpoint())
         found = verify(pairs).checkpoint()

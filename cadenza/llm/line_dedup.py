@@ -17,13 +17,15 @@ from cadenza.llm.components import linked_groups
 from cadenza.session import checkpoint_dir, work_root
 from cadenza.sources import fs
 
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}"
-SHINGLE = rf"(?:(?<!\S)|(?<=[{UNSPACED}]))(?=(\S.{{0,11}}))"
+#: Thai, Lao, Khmer, Chinese and Japanese characters, which words are not spaced in.
+UNSPACED = r"\u0E00-\u0EFF\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+SHINGLE = rf"(?=(\S.{{0,11}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]+)"
 BANDS, ROWS = 6, 2
 
 
 def shingle_set(line: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)))
+    """The 64-bit hashes of a line's distinct shingles."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
 def band_keys(line: Column) -> Column:
@@ -67,17 +69,16 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 20,
     stored = work_root(spark, "compared-lines")
 
     def store(nodes: DataFrame) -> None:
-        """Keep the text of the lines that share a bucket, one copy each."""
+        """Keep the shingles of the lines that share a bucket, one copy each."""
         chosen = firsts.join(nodes, "node").select("node", "place.*")
         keys = [F.col(f"l.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("id", "text_hash", "pos")]
         (lines.alias("l").join(chosen.alias("c").hint("shuffle_hash"), keys[0] & keys[1] & keys[2], "left_semi")
-         .select("node", "line").write.parquet(stored))
+         .select("node", shingle_set(F.col("line")).alias("shingles")).write.parquet(stored))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        table = spark.read.schema("node long, line string").parquet(stored)
-        both = (pairs.join(table.select(F.col("node").alias("a"), F.col("line").alias("left")), "a")
-                .join(table.select(F.col("node").alias("b"), F.col("line").alias("right")), "b")
-                .select("a", "b", shingle_set(F.col("left")).alias("left"), shingle_set(F.col("right")).alias("right")))
+        table = spark.read.schema("node long, shingles array<long>").parquet(stored)
+        both = (pairs.join(table.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+                .join(table.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
         shared = F.size(F.array_intersect("left", "right"))
         return both.where(shared >= threshold * (F.size("left") + F.size("right") - shared)).select("a", "b")
 

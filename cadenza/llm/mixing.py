@@ -91,3 +91,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
     return (drawn.join(closing, "row", "left")
             .withColumn("copies", F.col("epochs") + F.col("drawn").cast("long") + F.coalesce("closes", F.lit(0)))
             .select(id_col, "text_hash", "size", "source_size", "target", "copies"))
+
+
+def repeat_by_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents of the mix, each as often as the mix takes it; all columns stay.
+
+    Rows equal in id and text are counted one by one and share their total evenly.
+    """
+    mix = mix_sources(docs, id_col=id_col, text_col=text_col, **options)
+    copies = (mix.groupBy(F.col(id_col).alias("id"), "text_hash")
+              .agg(F.ceil(F.sum("copies") / F.count("*")).cast("int").alias("copies")).where("copies > 0").alias("m"))
+    docs = docs.alias("d")
+    same = (F.col(f"d.{id_col}").eqNullSafe(F.col("m.id"))
+            & (F.xxhash64(F.coalesce(F.col(f"d.{text_col}"), F.lit(""))) == F.col("m.text_hash")))
+    once = F.explode(F.sequence(F.lit(1), F.col("m.copies"))).alias("_copy")
+    return docs.join(copies, same).select(*[F.col(f"d.`{c}`") for c in docs.columns], once).drop("_copy")
