@@ -58,15 +58,20 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
         small, large = divided.where(F.col("size") <= SMALL), divided.where(F.col("size") > SMALL)
         across = (small.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
                   .join(small.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b")), "bucket")
-                  .where((F.col("root_a") != F.col("root_b")) & (F.col("a") < F.col("b"))).select("a", "b"))
-        pairs = leader_pairs(large.select("bucket", "node"), seed)
-        pairs = ((across.union(pairs).distinct() if seed == 1 else pairs)
-                 .join(seen, ["a", "b"], "left_anti")
+                  .where((F.col("root_a") != F.col("root_b")) & (F.col("a") < F.col("b"))).select("a", "b").distinct())
+        more = not large.isEmpty()
+        if more:
+            pairs = leader_pairs(large.select("bucket", "node"), seed)
+            across = across.union(pairs).distinct() if seed == 1 else pairs
+        pairs = (across.join(seen, ["a", "b"], "left_anti")
                  .join(seen.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti").checkpoint())
         found = verify(pairs).checkpoint()
         if found.isEmpty():
             return roots
-        links, seen = links.union(found), seen.union(pairs)
+        # Known groups stand for their links from here on.
+        links, seen = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found), seen.union(pairs)
+        if not more:
+            return connected_components(links)
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
