@@ -9,15 +9,37 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.session import work_root
+from cadenza.sources import fs
+
+Keep = Callable[[DataFrame], DataFrame]
 ORDERS = 3
 #: Buckets up to this size are compared member by member where leaders leave them divided.
 SMALL = 64
+#: How often larger buckets that stay divided get new leaders.
+ROUNDS = 2
+
+
+def keeper(spark: SparkSession, folder: str) -> Keep:
+    """Stores tables below ``folder`` and reads them back, which cuts their plans short.
+
+    A checkpoint would pass on what the optimizer knows of a table. That knowledge grows
+    with every step of a loop until the driver runs out of memory.
+    """
+    number = count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(number)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
 
+    return keep
 
-def leader_pairs(members: DataFrame, seed: int = 0) -> DataFrame:
+
+def leader_pairs(members: DataFrame, keep: Keep, seed: int = 0) -> DataFrame:
     """Pair every member of a bucket with the bucket's leader: ``a`` leads, ``b`` follows.
 
     ``members`` is a stored table of ``bucket`` and ``node`` (longs). Pairs grow with the
@@ -26,8 +48,8 @@ def leader_pairs(members: DataFrame, seed: int = 0) -> DataFrame:
     under several leaders, while a large group still yields few distinct pairs.
     """
     order = F.xxhash64("node", F.pmod(F.col("bucket"), F.lit(ORDERS)) + seed * ORDERS)
-    leaders = (members.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node")).alias("lead"))
-               .select("bucket", F.col("lead.node").alias("a")).checkpoint())
+    leaders = keep(members.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node")).alias("lead"))
+                   .select("bucket", F.col("lead.node").alias("a")))
     return (members.join(leaders, "bucket").where(F.col("a") != F.col("node"))
             .select("a", F.col("node").alias("b")).distinct())
 
@@ -40,46 +62,51 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     ``verify`` takes pairs (``a``, ``b``) and returns those that are links. Leaders are
     compared with their buckets first, which settles most. Buckets whose members still
     belong to different groups are looked at again: small ones compare all members of
-    different groups, once; larger ones get new leaders for as long as that finds links.
+    different groups; larger ones get new leaders ``ROUNDS`` times. Links near the
+    threshold can stay unseen only between members of such large, divided buckets.
     """
-    shared = (members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low < high").select("bucket").checkpoint())
-    members = members.join(shared, "bucket").select("bucket", "node").distinct().checkpoint()
+    spark = members.sparkSession
+    folder = work_root(spark, "linked-groups")
+    keep = keeper(spark, folder)
+    shared = keep(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                  .where("low < high").select("bucket"))
+    members = keep(members.join(shared, "bucket").select("bucket", "node").distinct())
     store(members.select("node").distinct())
-    seen = leader_pairs(members).checkpoint()
-    links = verify(seen).checkpoint()
-    for seed in count(1):
-        roots = connected_components(links)
-        labelled = members.join(roots, "node", "left").select(
-            "bucket", "node", F.coalesce("root", "node").alias("root")).checkpoint()
-        divided = (labelled.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
-                   .where("low < high").select("bucket", "size").checkpoint())
-        divided = labelled.join(divided, "bucket").checkpoint()
+    seen = keep(leader_pairs(members, keep))
+    links = keep(verify(seen))
+    for seed in range(1, ROUNDS + 1):
+        roots = _components(links, keep)
+        labelled = keep(members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
+        divided = keep(labelled.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+                       .where("low < high").select("bucket", "size"))
+        divided = keep(labelled.join(divided, "bucket"))
         small, large = divided.where(F.col("size") <= SMALL), divided.where(F.col("size") > SMALL)
-        across = (small.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
-                  .join(small.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b")), "bucket")
-                  .where((F.col("root_a") != F.col("root_b")) & (F.col("a") < F.col("b"))).select("a", "b").distinct())
         more = not large.isEmpty()
-        if more:
-            pairs = leader_pairs(large.select("bucket", "node"), seed)
-            across = across.union(pairs).distinct() if seed == 1 else pairs
-        pairs = (across.join(seen, ["a", "b"], "left_anti")
-                 .join(seen.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti").checkpoint())
-        found = verify(pairs).checkpoint()
-        if found.isEmpty():
-            return roots
+        pairs = leader_pairs(large.select("bucket", "node"), keep, seed) if more else seen.limit(0)
+        if seed == 1:
+            across = (small.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
+                      .join(small.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b")), "bucket")
+                      .where((F.col("root_a") != F.col("root_b")) & (F.col("a") < F.col("b"))).select("a", "b"))
+            pairs = pairs.union(across).distinct()
+        pairs = keep(pairs.join(seen, ["a", "b"], "left_anti")
+                     .join(seen.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
+        found = keep(verify(pairs))
         # Known groups stand for their links from here on.
-        links, seen = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found), seen.union(pairs)
+        links = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found)
+        seen = seen.union(pairs)
         if not more:
-            return connected_components(links)
+            break
+    roots = _components(links, keep).checkpoint()
+    fs.delete_tree(spark, folder)
+    return roots
 
 
-def _star(edges: DataFrame, larger: bool) -> DataFrame:
+def _star(edges: DataFrame, larger: bool, keep: Keep) -> DataFrame:
     """Move each node's larger (or smaller) neighbours to the smallest node next to it."""
     ends = edges.select(F.col("high").alias("u"), F.col("low").alias("v"))
     if larger:
         ends = ends.union(edges.select("low", "high"))
-    lowest = ends.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
+    lowest = keep(ends.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
     joined = ends.join(lowest, "u")
     moved = joined.where("v > u").select(F.col("v").alias("high"), F.col("m").alias("low"))
     if not larger:
@@ -87,21 +114,28 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.where("high > low").distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node reachable from each linked node: columns ``node`` and ``root``.
-
-    Links have columns ``a`` and ``b``. Alternating star steps shorten every path until
-    all nodes hang on their root; the number of steps grows with the logarithm of the
-    component size. Roots themselves are not listed. Each step is checkpointed.
-    """
-    edges = (links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-             .distinct().checkpoint())
+def _components(links: DataFrame, keep: Keep) -> DataFrame:
+    edges = keep(links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
 
     def state() -> tuple:
         return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
 
     before, now = None, state()
     while now != before:
-        edges = _star(_star(edges, True), False).checkpoint()
+        edges = keep(_star(_star(edges, True, keep), False, keep))
         before, now = now, state()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node reachable from each linked node: columns ``node`` and ``root``.
+
+    Links have columns ``a`` and ``b``. Alternating star steps shorten every path until
+    all nodes hang on their root; the number of steps grows with the logarithm of the
+    component size. Roots themselves are not listed.
+    """
+    spark = links.sparkSession
+    folder = work_root(spark, "components")
+    roots = _components(links, keeper(spark, folder)).checkpoint()
+    fs.delete_tree(spark, folder)
+    return roots
