@@ -2,8 +2,8 @@
 
 An item is keyed by ``(metric_date, track_genre)`` as text. Counts default to 0,
 the average becomes ``decimal(38,18)`` through its shortest round-trip text, and
-a row whose genre is null or empty or whose average is NaN cannot become an
-item; it is rejected with a reason and counted as a failed row of its date.
+a row whose genre is null or empty, or whose average is NaN, infinite or too
+large for the decimal, cannot become an item; it is rejected with a reason and counted as a failed row of its date.
 """
 
 from __future__ import annotations
@@ -19,13 +19,17 @@ MEASURES = ("listen_count", "unique_listeners", "total_listening_time_ms")
 AVERAGE = "avg_listening_time_per_user_ms"
 ITEM_COLUMNS = ("metric_date", "track_genre") + MEASURES + (AVERAGE,)
 
+#: A decimal(38,18) has 20 digits before the point.
+LARGEST_AVERAGE = 1e20
+
 
 def reject_reason() -> Column:
     """Why a KPI row cannot become an item, or null when it can."""
     genre = F.col("track_genre")
     return (F.when(genre.isNull(), "null_genre")
             .when(genre == "", "empty_genre")
-            .when(F.isnan(F.col(AVERAGE)), "nan_average"))
+            .when(F.isnan(F.col(AVERAGE)), "nan_average")
+            .when(F.abs(F.col(AVERAGE)) >= LARGEST_AVERAGE, "average_out_of_range"))
 
 
 def _item_date(df: DataFrame, run_date: str | dt.date) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.schemas import LANDING_CSV, LANDING_PARTITIONS
+from cadenza.sources import fs
 
 FILE_GLOB = "stream_data_*.csv"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -29,9 +30,19 @@ def _csv_reader(spark: SparkSession, schema: T.StructType, time_zone: str):
             .option("mode", "PERMISSIVE")
             .option("timestampFormat", TIMESTAMP_FORMAT)
             .option("timeZone", time_zone)
+            # A pruned read would compare only the chosen columns' names with the header.
+            .option("columnPruning", "false")
             .option("pathGlobFilter", FILE_GLOB))
 
 
+def _day_folders(spark: SparkSession, root: str, day: dt.date) -> list[str]:
+    """The day's folders, with or without leading zeros; the plain name if none exists."""
+    names = [f"{root.rstrip('/')}/year={day.year}/month={month}/day={number}"
+             for month in dict.fromkeys((f"{day.month}", f"{day.month:02}"))
+             for number in dict.fromkeys((f"{day.day}", f"{day.day:02}"))]
+    return [name for name in names if fs.exists(spark, name)] or names[:1]
+
+
 def read_landing_csv(spark: SparkSession, root: str, landing_date: str | dt.date | None = None,
                      schema: T.StructType = LANDING_CSV, with_arrival: bool = False,
                      time_zone: str = "UTC") -> DataFrame:
@@ -47,8 +58,7 @@ def read_landing_csv(spark: SparkSession, root: str, landing_date: str | dt.date
     reader = _csv_reader(spark, full_schema, time_zone).option("basePath", root)
     if landing_date is not None:
         day = dt.date.fromisoformat(str(landing_date))
-        path = f"{root.rstrip('/')}/year={day.year}/month={day.month}/day={day.day}"
-        df = reader.csv(path)
+        df = reader.csv(_day_folders(spark, root, day))
     else:
         df = reader.csv(root)
     names = [f.name for f in schema.fields] + ["year", "month", "day"]

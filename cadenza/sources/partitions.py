@@ -102,8 +102,9 @@ def read_tolerant(spark: SparkSession, folder: str, schema: T.StructType,
 
     Returns ``(rows, files)``: the rows of the readable files, each with its
     ``part_file`` name, and one row per listed file with ``rows`` read from
-    it and ``gave_rows`` false for an empty, truncated or corrupt file, so a
-    load can report what it skipped instead of silently succeeding.
+    it, ``gave_rows`` false for an empty, truncated or corrupt file, and
+    ``complete`` false also for a file that is damaged part-way and gave only
+    some of its rows, so a load can report what it skipped.
     """
     spark_files = [(path.rsplit("/", 1)[-1], size) for path, size in fs.list_files(spark, folder)]
     listed = spark.createDataFrame(
@@ -114,10 +115,16 @@ def read_tolerant(spark: SparkSession, folder: str, schema: T.StructType,
             .option("ignoreCorruptFiles", "true")
             .parquet(folder)
             .withColumn("part_file", F.col("_metadata.file_name")))
-    counts = rows.groupBy("part_file").agg(F.count(F.lit(1)).alias("rows"))
-    files = (listed.join(counts, "part_file", "left")
-             .select("part_file", "bytes", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
-             .withColumn("gave_rows", F.col("rows") > 0))
+    # Damage shows only when columns are read: rows that hold together, and rows the footer states.
+    # The sum adds 1 a row in a form that keeps the optimizer from skipping the columns.
+    whole = F.hash(*[F.col(f.name) for f in schema.fields])
+    counts = rows.groupBy("part_file").agg(F.sum(F.pmod(whole, F.lit(1)) + 1).alias("rows"))
+    stated = (spark.read.schema(schema).option("pathGlobFilter", glob).option("ignoreCorruptFiles", "true").parquet(folder)
+              .groupBy(F.col("_metadata.file_name").alias("part_file")).agg(F.count("*").alias("stated")))
+    n_rows = F.coalesce("rows", F.lit(0)).cast("bigint")
+    files = (listed.join(counts, "part_file", "left").join(stated, "part_file", "left")
+             .select("part_file", "bytes", n_rows.alias("rows"), (n_rows > 0).alias("gave_rows"),
+                     ((n_rows > 0) & (n_rows == F.col("stated"))).alias("complete")))
     return rows, files
 
 
