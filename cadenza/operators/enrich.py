@@ -2,8 +2,9 @@
 
 Both joins are equi-joins on a single id. No strategy is forced: adaptive
 execution picks a broadcast when a dimension proves small at run time and a
-sort-merge join otherwise (both dimensions grow with the data), and splits the
-partitions of hot tracks and heavy listeners when skew join is on. Plays
+sort-merge join otherwise (both dimensions grow with the data). It splits the
+partitions of hot tracks and heavy listeners, for which the deduplicated
+dimensions reach the joins through a shuffle of their own. Plays
 reaching the inner joins are already null-free, and the labelling joins salt
 the keys of plays that cannot match, so no null-key group piles up in one
 partition.
@@ -49,11 +50,6 @@ def validated_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> Dat
     return enrich(plays, songs, users).where(positive_rule())
 
 
-def range_rejects(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """Enriched plays failing the range rule; zero fails."""
-    return enrich(plays, songs, users).where(~positive_rule())
-
-
 def label_plays(plays: DataFrame, songs: DataFrame, users: DataFrame,
                 eligible: Column | None = None) -> DataFrame:
     """Every play with its enrichment and outcome, in one pass.
@@ -100,11 +96,6 @@ def label_plays(plays: DataFrame, songs: DataFrame, users: DataFrame,
                          reason.alias("reason"), missing.alias("missing"))
 
 
-def label_present_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """``label_plays`` for plays already known to be complete."""
-    return label_plays(plays, songs, users)
-
-
 def orphan_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """Null-free plays whose song or user is unknown or was rejected.
 

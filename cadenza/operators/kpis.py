@@ -116,6 +116,35 @@ def genre_rank(validated: DataFrame) -> DataFrame:
     return rank_genres(genre_listens(dated)).select("track_genre", "total_genre_listens", "rank")
 
 
+def country_top_genres(validated: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most-played genres of each listener country as stored (null is one too),
+    ties by genre text."""
+    listens = validated.groupBy("user_country", "track_genre").agg(F.count("*").alias("listen_count"))
+    order = Window.partitionBy("user_country").orderBy(F.col("listen_count").desc(), "track_genre")
+    return (listens.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("user_country", "rank", "track_genre", "listen_count"))
+
+
+def listened_time_metrics(validated: DataFrame, stops: DataFrame) -> DataFrame:
+    """Genre KPIs per UTC listening day from the time actually listened.
+
+    ``stops`` reports plays that ended early. The longest valid report of a play counts, up
+    to the track's length; a play without one ran to its end.
+    """
+    key = ["user_id", "track_id", "listen_time"]
+    played = stops.where("played_ms >= 0").groupBy(*key).agg(F.max("played_ms").alias("played_ms"))
+    listened = (validated.select(*key, "track_genre", "duration_ms").join(played, key, "left")
+                .withColumn("listened", F.least("duration_ms", "played_ms")))
+    per_user = listened.groupBy(utc_date("listen_time").alias("metric_date"), "track_genre", "user_id").agg(
+        F.count("*").alias("plays"), F.count_if(F.col("listened") < F.col("duration_ms")).alias("stopped"),
+        F.sum("listened").alias("listened"))
+    return (per_user.groupBy("metric_date", "track_genre")
+            .agg(F.sum("plays").alias("listen_count"), F.sum("stopped").alias("stopped_plays"),
+                 F.count("*").alias("unique_listeners"), F.sum("listened").alias("total_listened_ms"))
+            .withColumn("avg_listened_per_user_ms",
+                        F.col("total_listened_ms").cast("double") / F.col("unique_listeners")))
+
+
 def daily_active_listeners(validated: DataFrame) -> DataFrame:
     """Distinct listeners, plays and listening time per UTC listening day."""
     dated = validated.withColumn("event_date", utc_date("listen_time"))

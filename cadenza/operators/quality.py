@@ -45,35 +45,30 @@ def require_columns(df: DataFrame, required: Sequence[str], name: str) -> DataFr
     return df
 
 
-def _survivor_struct(df: DataFrame, prefer: Sequence[str], order: Sequence[str],
-                     key: Sequence[str]) -> Column:
-    """Ordering struct of a dedup: rows passing ``prefer`` first, then ``order``
-    ascending with nulls last, then any remaining column so ties are exact.
-    Ordering columns the table does not have are skipped."""
-    order = [c for c in order if c in df.columns]
-    rest = [c for c in df.columns if c not in key and c not in order]
-    fields: list[Column] = []
-    if prefer:
-        fields.append(any_missing(df, prefer).alias("_incomplete"))
-    fields += nulls_last_fields(list(order) + rest)
-    payload = [F.col(c).alias(c) for c in df.columns if c not in key]
-    return F.struct(*fields, F.struct(*payload).alias("_row"))
-
-
 def dedup_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
-                 prefer: Sequence[str] = (), copies_column: str | None = None) -> DataFrame:
+                 prefer: Sequence[str] = (), copies_column: str | None = None,
+                 join_side: bool = False) -> DataFrame:
     """One row per key (null keys form groups too), keeping the least row.
 
     Rows where every ``prefer`` column is present win over rows where one is
-    missing; then the least by ``order`` ascending, nulls last, wins.
-    Column order is unchanged; ``copies_column`` adds the key's row count.
+    missing; then the least by ``order`` ascending, nulls last, wins. The
+    remaining columns settle ties, and ordering columns the table does not have
+    are skipped. Column order is unchanged; ``copies_column`` adds the key's row
+    count.
+
+    ``join_side`` is for a table that a larger one joins by this key. The key is
+    then read from the kept row, so the join shuffles the result instead of
+    reusing the aggregate's partitions. Adaptive execution splits a hot key of the
+    larger table only where such a shuffle feeds the join.
     """
-    best = _survivor_struct(df, prefer, order, key)
-    aggs = [F.min(best).alias("_best")]
+    order = [c for c in order if c in df.columns]
+    fields = order + [c for c in df.columns if c not in order and (join_side or c not in key)]
+    incomplete = [any_missing(df, prefer).alias("_incomplete")] if prefer else []
+    aggs = [F.min(F.struct(*incomplete, *nulls_last_fields(fields))).alias("_best")]
     if copies_column:
         aggs.append(F.count(F.lit(1)).alias(copies_column))
     kept = df.groupBy(*key).agg(*aggs)
-    columns = [F.col(c) if c in key else F.col(f"_best._row.{c}").alias(c) for c in df.columns]
+    columns = [F.col(f"_best._v{fields.index(c)}").alias(c) if c in fields else F.col(c) for c in df.columns]
     if copies_column:
         columns.append(F.col(copies_column))
     return kept.select(*columns)
@@ -81,12 +76,12 @@ def dedup_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
 
 def dedup_users(users: DataFrame) -> DataFrame:
     """One user per ``user_id``, preferring rows with a name and an age."""
-    return dedup_by_key(users, USER_KEY, USER_ORDER, prefer=USER_MANDATORY[1:])
+    return dedup_by_key(users, USER_KEY, USER_ORDER, prefer=USER_MANDATORY[1:], join_side=True)
 
 
 def dedup_songs(songs: DataFrame) -> DataFrame:
     """One song per ``track_id``, preferring rows with a genre and a duration."""
-    return dedup_by_key(songs, SONG_KEY, SONG_ORDER, prefer=SONG_MANDATORY[1:])
+    return dedup_by_key(songs, SONG_KEY, SONG_ORDER, prefer=SONG_MANDATORY[1:], join_side=True)
 
 
 def dedup_plays(streams: DataFrame) -> DataFrame:
@@ -113,22 +108,6 @@ def clean_songs(songs: DataFrame) -> DataFrame:
     return split_missing(dedup_songs(songs), SONG_MANDATORY)[0]
 
 
-def rejected_users(users: DataFrame) -> DataFrame:
-    require_columns(users, USER_REQUIRED, "users")
-    return split_missing(dedup_users(users), USER_MANDATORY)[1]
-
-
-def rejected_songs(songs: DataFrame) -> DataFrame:
-    require_columns(songs, SONG_REQUIRED, "songs")
-    return split_missing(dedup_songs(songs), SONG_MANDATORY)[1]
-
-
-def rejected_plays(streams: DataFrame) -> DataFrame:
-    """Deduplicated plays missing a user, track or listen time."""
-    require_columns(streams, PLAY_REQUIRED, "streams")
-    return split_missing(dedup_plays(streams), PLAY_REQUIRED)[1]
-
-
 def present_plays(streams: DataFrame) -> DataFrame:
     """Deduplicated plays with user, track and listen time all present."""
     require_columns(streams, PLAY_REQUIRED, "streams")

@@ -1,14 +1,12 @@
 """Day-over-day genre trends and listener retention over validated plays.
 
-Both compare a listening day with earlier days through equi-joins on shifted
-dates, never through pairs within a group: a genre-day meets at most one
-previous genre-day, and a listener-day meets the days it covers (at most
-seven per active day, de-duplicated before the join).
+Both look back from each day to the one before it in a window over daily
+aggregates, so the plays are read once and a window holds at most one row per day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions import utc_date
@@ -19,28 +17,21 @@ def genre_daily_trend(validated: DataFrame) -> DataFrame:
     """Per genre and UTC listening day: plays, listeners, the previous calendar
     day's plays of the genre (0 when it had none) and the change."""
     metrics = kpis.genre_metrics(kpis.with_metric_date(validated, kpis.event_day_basis()))
-    today = metrics.select("metric_date", "track_genre", "listen_count", "unique_listeners")
-    previous = metrics.select(F.date_add("metric_date", 1).alias("metric_date"), "track_genre",
-                              F.col("listen_count").alias("previous_day_listen_count"))
-    joined = today.join(previous, ["metric_date", "track_genre"], "left")
-    before = F.coalesce("previous_day_listen_count", F.lit(0)).cast("bigint")
-    return joined.select("metric_date", "track_genre", "listen_count", "unique_listeners",
-                         before.alias("previous_day_listen_count"),
-                         (F.col("listen_count") - before).alias("listen_count_change"))
+    order = Window.partitionBy("track_genre").orderBy("metric_date")
+    adjacent = F.lag("metric_date").over(order) == F.date_sub("metric_date", 1)
+    before = F.when(adjacent, F.lag("listen_count").over(order)).otherwise(F.lit(0).cast("bigint"))
+    return (metrics.select("metric_date", "track_genre", "listen_count", "unique_listeners",
+                           before.alias("previous_day_listen_count"))
+            .withColumn("listen_count_change", F.col("listen_count") - F.col("previous_day_listen_count")))
 
 
 def listener_retention(validated: DataFrame, window_days: int = 7) -> DataFrame:
     """Per UTC listening day: distinct listeners, how many also listened the
     previous day, and how many listened on any of the previous ``window_days``."""
     active = validated.select("user_id", utc_date("listen_time").alias("event_date")).distinct()
-    yesterday = active.select("user_id", F.date_add("event_date", 1).alias("event_date"),
-                              F.lit(True).alias("_prev"))
-    covered = (active.select("user_id", F.explode(F.sequence(
-        F.date_add("event_date", 1), F.date_add("event_date", window_days))).alias("event_date"))
-        .distinct().withColumn("_window", F.lit(True)))
-    flagged = active.join(yesterday, ["user_id", "event_date"], "left") \
-        .join(covered, ["user_id", "event_date"], "left")
-    return flagged.groupBy("event_date").agg(
+    last = F.lag("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
+    away = active.select("event_date", F.date_diff("event_date", last).alias("days"))
+    return away.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("listeners"),
-        F.count_if(F.col("_prev").isNotNull()).alias("returning_from_previous_day"),
-        F.count_if(F.col("_window").isNotNull()).alias(f"returning_within_{window_days}_days"))
+        F.count_if(F.col("days") == 1).alias("returning_from_previous_day"),
+        F.count_if(F.col("days") <= window_days).alias(f"returning_within_{window_days}_days"))

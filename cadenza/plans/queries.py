@@ -14,10 +14,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza.operators import enrich as enrich_ops
-from cadenza.operators import kpis, quality, reports, serving, trends
+from cadenza.operators import history, kpis, quality, reports, serving, sessions, trends
 from cadenza.plans import incremental
+from cadenza.plans.backfill import backfill_genre_metrics
 from cadenza.plans.daily import RunLayout, daily_run as run_daily, outcomes_frame
 from cadenza.plans.metrics import compute_kpis_job, metrics_paths
 from cadenza.plans.publish import publish_kpis_job, publish_metrics
@@ -41,7 +43,6 @@ from cadenza.session import work_root
 from cadenza.sinks.archive import archive_partition
 from cadenza.sinks.audit import SUCCESS, StageOutcome, append_status, run_stage
 from cadenza.sinks.serving import read_store, write_store
-from cadenza.sources import fs
 from cadenza.sources.partitions import read_partition, read_partitioned
 from cadenza.sources.tables import read_inputs, read_table
 
@@ -59,6 +60,11 @@ def _validated(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # Validation outputs -------------------------------------------------------
 
+def _clean_schema(streams: DataFrame, users: DataFrame, songs: DataFrame):
+    """Columns of the clean plays as the validation job stores them."""
+    return stamp(plan_validation(streams, users, songs).validated, RUN_DATE).schema
+
+
 def _validate_stage(spark: SparkSession, streams, users, songs, layout: RunLayout, run_date: str):
     def body() -> StageOutcome:
         counts = validate_and_enrich_job(streams, users, songs, layout.outputs, run_date)
@@ -74,7 +80,8 @@ def validate_and_enrich(spark: SparkSession, sf_dir: str, run_date: str = RUN_DA
     streams, users, songs = read_inputs(spark, sf_dir)
     layout = RunLayout(work_root(spark, "validate"))
     _validate_stage(spark, streams, users, songs, layout, run_date)
-    return read_partition(spark, output_paths(layout.outputs)["validated"], "processed_date", run_date)
+    return read_partition(spark, output_paths(layout.outputs)["validated"], "processed_date", run_date,
+                          _clean_schema(streams, users, songs))
 
 
 def quarantine_users(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -333,9 +340,10 @@ def archive_validated_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
         validate_and_enrich_job(streams, users, songs, layout.outputs, day)
     for _ in range(2):
         archive_partition(spark, validated_root, layout.archive, "2026-04-20")
-    live = read_partitioned(spark, validated_root).groupBy("processed_date").count() \
+    schema = _clean_schema(streams, users, songs)
+    live = read_partitioned(spark, validated_root, schema).groupBy("processed_date").count() \
         .withColumn("location", F.lit("live"))
-    archived = read_partitioned(spark, layout.archive).groupBy("processed_date").count() \
+    archived = read_partitioned(spark, layout.archive, schema).groupBy("processed_date").count() \
         .withColumn("location", F.lit("archive"))
     return live.unionByName(archived).select(
         "location", "processed_date", F.col("count").cast("bigint").alias("rows"))
@@ -355,12 +363,8 @@ def rerun_idempotence(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables += [(name, path, "metric_date") for name, path in kpi_paths.items()]
     counted = []
     for name, path, column in tables:
-        if not fs.exists(spark, path):
-            continue
-        df = read_partitioned(spark, path)
-        if column not in df.columns:
-            continue
-        counted.append(df.groupBy(F.col(column).cast("date").alias("partition_date")).count()
+        df = read_partitioned(spark, path, T.StructType([T.StructField(column, T.DateType())]))
+        counted.append(df.groupBy(F.col(column).alias("partition_date")).count()
                        .select(F.lit(name).alias("table_name"), "partition_date",
                                F.col("count").cast("bigint").alias("rows")))
     result = counted[0]
@@ -386,7 +390,6 @@ def refresh_touched_event_days(spark: SparkSession, sf_dir: str,
     return incremental.refresh_from_log(spark, streams, users, songs, landing_date, layout)
 
 
-
 # Trends -------------------------------------------------------------------
 
 def genre_daily_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -397,3 +400,33 @@ def genre_daily_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 def listener_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per listening day, listeners who also listened the day before or in the week before."""
     return trends.listener_retention(_validated(spark, sf_dir))
+
+
+def country_top_genres(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three most-played genres in each listener country."""
+    return kpis.country_top_genres(_validated(spark, sf_dir))
+
+
+def listening_sessions(spark: SparkSession, sf_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each listener's plays grouped into sessions without a pause over ``gap_minutes``."""
+    return sessions.listening_sessions(_validated(spark, sf_dir), gap_minutes)
+
+
+def listened_time_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Genre KPIs per listening day from the time actually listened."""
+    return kpis.listened_time_metrics(_validated(spark, sf_dir), read_table(spark, sf_dir, "play_stops"))
+
+
+# History ------------------------------------------------------------------
+
+def serving_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of each serving item across loads."""
+    return history.serving_history(read_table(spark, sf_dir, "serving_writes"))
+
+
+def backfill_daily_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rebuild the genre KPI table for every landing day's run and audit each date;
+    return the table."""
+    streams, users, songs = read_inputs(spark, sf_dir)
+    layout = RunLayout(work_root(spark, "backfill"))
+    return backfill_genre_metrics(streams, users, songs, layout)

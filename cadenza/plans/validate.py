@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,9 @@ from cadenza.schemas import (
     USER_MANDATORY,
     USER_REQUIRED,
 )
+from cadenza.session import work_root
 from cadenza.sinks.partitioned import replace_partition
+from cadenza.sources import fs
 
 QUARANTINE_SETS = ("users", "songs", "streams", "joined")
 # Orphan plays (unknown or rejected song or user) are kept apart with the side
@@ -89,46 +90,36 @@ def validate_and_enrich_job(streams: DataFrame, users: DataFrame, songs: DataFra
 
     Every write replaces only ``run_date``; a quarantine set with no rows
     leaves no folder for that date. The plays are deduplicated, joined and
-    labelled once, in one pass; that labelled set is persisted and split four
-    ways (clean, joined rejects, null rejects, orphans), and each dimension is
-    deduplicated once for both its join side and its quarantine, so no output
-    repeats a shuffle. Returns row counts.
+    labelled in one pass, staged by outcome on shared storage, and each output
+    copies its own part. No output repeats a shuffle, none depends on the disks
+    of executors, and rows are counted by the task that writes them. Returns row
+    counts.
     """
     quality.require_columns(users, USER_REQUIRED, "users")
     quality.require_columns(songs, SONG_REQUIRED, "songs")
     quality.require_columns(streams, PLAY_REQUIRED, "streams")
     paths = output_paths(root)
-    # Each dimension is deduplicated once; its clean rows feed the joins and
-    # its rejected rows the quarantine.
-    users_dedup = quality.dedup_users(users).persist(StorageLevel.MEMORY_AND_DISK)
-    songs_dedup = quality.dedup_songs(songs).persist(StorageLevel.MEMORY_AND_DISK)
-    good_users, bad_users = quality.split_missing(users_dedup, USER_MANDATORY)
-    good_songs, bad_songs = quality.split_missing(songs_dedup, SONG_MANDATORY)
-    labelled = enrich_ops.label_plays(quality.dedup_plays(streams), good_songs, good_users) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    spark = streams.sparkSession
+    good_users, bad_users = quality.split_missing(quality.dedup_users(users), USER_MANDATORY)
+    good_songs, bad_songs = quality.split_missing(quality.dedup_songs(songs), SONG_MANDATORY)
+    labelled = enrich_ops.label_plays(quality.dedup_plays(streams), good_songs, good_users)
     enriched_columns = [c for c in labelled.columns if c not in ("reason", "missing")]
-    play_columns = streams.columns
-    reason = F.col("reason")
+    outputs = {
+        "validated": (["valid"], enriched_columns),
+        "bad_joined": (["non_positive"], enriched_columns),
+        "bad_streams": (["null_field"], streams.columns),
+        "bad_orphans": (["no_song", "no_user"], [*streams.columns, "missing"]),
+    }
+    staged = work_root(spark, "labelled-plays")
+    counts = {}
     try:
-        counts = {
-            "validated": replace_partition(
-                stamp(labelled.where(reason == "valid").select(*enriched_columns), run_date),
-                paths["validated"], "processed_date", run_date),
-            "bad_joined": replace_partition(
-                stamp(labelled.where(reason == "non_positive").select(*enriched_columns), run_date),
-                paths["bad_joined"], "processed_date", run_date),
-            "bad_streams": replace_partition(
-                stamp(labelled.where(reason == "null_field").select(*play_columns), run_date),
-                paths["bad_streams"], "processed_date", run_date),
-            "bad_orphans": replace_partition(
-                stamp(labelled.where(reason.isin("no_song", "no_user")).select(*play_columns, "missing"),
-                      run_date),
-                paths["bad_orphans"], "processed_date", run_date),
-        }
-        for name, df in (("bad_users", bad_users), ("bad_songs", bad_songs)):
-            counts[name] = replace_partition(stamp(df, run_date), paths[name], "processed_date", run_date)
+        labelled.write.partitionBy("reason").parquet(staged)
+        stored = spark.read.schema(labelled.schema).parquet(staged)
+        for name, (reasons, columns) in outputs.items():
+            part = stored.where(F.col("reason").isin(reasons)).select(*columns)
+            counts[name] = replace_partition(stamp(part, run_date), paths[name], "processed_date", run_date)
+        for name, part in (("bad_users", bad_users), ("bad_songs", bad_songs)):
+            counts[name] = replace_partition(stamp(part, run_date), paths[name], "processed_date", run_date)
     finally:
-        labelled.unpersist()
-        users_dedup.unpersist()
-        songs_dedup.unpersist()
+        fs.delete_tree(spark, staged)
     return counts

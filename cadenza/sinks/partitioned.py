@@ -64,9 +64,3 @@ def replace_partitions(df: DataFrame, root: str, column: str,
 def replace_partition(df: DataFrame, root: str, column: str, value: str | dt.date) -> int:
     """Replace one date of a table; an empty ``df`` clears that date."""
     return replace_partitions(df, root, column, [value])
-
-
-def write_if_rows(df: DataFrame, root: str, column: str, value: str | dt.date) -> int:
-    """Quarantine write: the date holds exactly ``df``'s rows, and no folder
-    is left for it when there are none."""
-    return replace_partition(df, root, column, value)

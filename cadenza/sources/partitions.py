@@ -13,9 +13,12 @@ from cadenza.sources import fs
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    """A whole partitioned table; with a schema, partition columns keep its types."""
+    """A whole partitioned table; with a schema, partition columns keep its types
+    and a table that was never written has no rows."""
     reader = spark.read
     if schema is not None:
+        if not fs.exists(spark, root):
+            return spark.createDataFrame([], schema)
         reader = reader.schema(schema)
     return reader.parquet(root)
 

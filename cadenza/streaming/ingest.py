@@ -128,7 +128,7 @@ def process_batch(batch: DataFrame, batch_id: int, songs: DataFrame, users: Data
                 *STREAMS.names, "event_date", "batch_id", "reason")
             # Clean plays and keys are partitioned by listening day first, so the
             # refresh and the key lookup of later batches prune to the days they need.
-            write_partitions(valid, layout.validated, ["event_date", "batch_id"])
+            _, changed = write_partitions(valid, layout.validated, ["event_date", "batch_id"])
             replace_partitions(rejected, layout.quarantine, "batch_id", [batch_id])
             write_partitions(fresh.select(*KEY_SCHEMA.names), layout.keys, ["event_date", "batch_id"])
         finally:
@@ -136,12 +136,8 @@ def process_batch(batch: DataFrame, batch_id: int, songs: DataFrame, users: Data
             fresh.unpersist()
     finally:
         deduped.unpersist()
-    if refresh_kpis and days:
-        refresh_days(spark, layout, days, loaded_at)
-
-
-def read_validated(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return spark.read.parquet(layout.validated)
+    if refresh_kpis and changed:
+        refresh_days(spark, layout, sorted(map(dt.date.fromisoformat, changed)), loaded_at)
 
 
 def refresh_days(spark: SparkSession, layout: StreamLayout, days: list[dt.date],

@@ -17,7 +17,8 @@ import pytest
 
 from cadenza.session import build_session
 
-TABLES = ("streams", "users", "songs", "pending_genre_metrics", "served_genre_metrics", "job_status")
+TABLES = ("streams", "users", "songs", "pending_genre_metrics", "served_genre_metrics", "job_status", "play_stops",
+          "serving_writes")
 
 
 @pytest.fixture(scope="session")
