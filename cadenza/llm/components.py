@@ -101,12 +101,12 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     return roots
 
 
-def _star(edges: DataFrame, larger: bool, keep: Keep) -> DataFrame:
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Move each node's larger (or smaller) neighbours to the smallest node next to it."""
     ends = edges.select(F.col("high").alias("u"), F.col("low").alias("v"))
     if larger:
         ends = ends.union(edges.select("low", "high"))
-    lowest = keep(ends.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
+    lowest = ends.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     joined = ends.join(lowest, "u")
     moved = joined.where("v > u").select(F.col("v").alias("high"), F.col("m").alias("low"))
     if not larger:
@@ -114,16 +114,17 @@ def _star(edges: DataFrame, larger: bool, keep: Keep) -> DataFrame:
     return moved.where("high > low").distinct()
 
 
-def _components(links: DataFrame, keep: Keep) -> DataFrame:
-    edges = keep(links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one root, and no root on another node."""
+    ends = edges.select(F.col("high").alias("node"), "low").union(edges.select("low", "low"))
+    open_nodes = ends.groupBy("node").agg(F.min("low").alias("least"), F.max("low").alias("most")).where("least < most")
+    return open_nodes.count() == 0
 
-    def state() -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
 
-    before, now = None, state()
-    while now != before:
-        edges = keep(_star(_star(edges, True, keep), False, keep))
-        before, now = now, state()
+def _components(links: DataFrame, keep: Keep) -> DataFrame:
+    edges = keep(links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    while not _settled(edges):
+        edges = keep(_star(keep(_star(edges, True)), False))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

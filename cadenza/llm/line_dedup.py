@@ -64,8 +64,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 20,
     checkpoint_dir(spark)
     lines = _lines(docs, id_col, text_col, min_chars)
     place = F.struct("id", "text_hash", "pos")
-    members = lines.select("node", F.explode(band_keys(F.col("line"))).alias("bucket")).select("bucket", "node")
-    firsts = lines.groupBy("node").agg(F.min(place).alias("place"), F.count("*").alias("copies")).checkpoint()
+    signed = (lines.withColumn("buckets", band_keys(F.col("line"))).groupBy("node")
+              .agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")).checkpoint())
+    firsts = signed.drop("buckets")
+    members = signed.select(F.explode("buckets").alias("bucket"), "node")
     stored = work_root(spark, "compared-lines")
 
     def store(nodes: DataFrame) -> None:
