@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza.operators.quality import MissingColumnsError
+from cadenza.plans import queries
+from cadenza.plans.daily import RunLayout, daily_run
 from cadenza.plans.metrics import compute_kpis_job, metrics_paths
 from cadenza.plans.publish import publish_kpis_job
 from cadenza.plans.validate import output_paths, validate_and_enrich_job
@@ -148,7 +150,6 @@ def test_failed_stage_is_audited_and_raised(spark, scratch):
 
 
 def test_daily_run_statuses(spark, sf0001, scratch):
-    from cadenza.plans.daily import RunLayout, daily_run
     streams, users, songs = read_inputs(spark, sf0001)
     layout = RunLayout(scratch)
     outcomes = daily_run(spark, streams, users, songs, layout, "2026-04-20")
@@ -166,7 +167,6 @@ def test_daily_run_statuses(spark, sf0001, scratch):
 
 
 def test_daily_run_stops_at_a_failed_stage(spark, scratch):
-    from cadenza.plans.daily import RunLayout, daily_run
     streams, users, songs = golden_tables(spark)
     layout = RunLayout(scratch)
     with pytest.raises(MissingColumnsError):
@@ -184,3 +184,23 @@ def test_partition_removal_refuses_foreign_files(spark, scratch):
     with pytest.raises(fs.ForeignContentError):
         fs.delete_partition(spark, f"{scratch}/t", "d", "2026-03-01")
     assert fs.exists(spark, f"{scratch}/t/d=2026-03-01/notes.txt")
+
+
+def test_jobs_without_any_valid_play(spark, scratch):
+    """Made-up tables whose only play names an unknown track."""
+    streams, users, songs = golden_tables(spark)
+    for name, table in (("streams", streams.where("track_id IS NOT NULL").limit(1).withColumn("track_id", F.lit("unknown"))),
+                        ("users", users), ("songs", songs)):
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    clean = queries.validate_and_enrich(spark, scratch)
+    assert clean.count() == 0 and clean.columns[-1] == "processed_date"
+    assert queries.archive_validated_partition(spark, scratch).count() == 0
+    assert "validated" not in {r.table_name for r in queries.rerun_idempotence(spark, scratch).collect()}
+
+
+def test_empty_rerun_publishes_nothing(spark, scratch):
+    streams, users, songs = golden_tables(spark)
+    layout = RunLayout(scratch)
+    assert daily_run(spark, streams, users, songs, layout, "2024-06-25")[-1].row_count > 0
+    last = daily_run(spark, streams.limit(0), users, songs, layout, "2024-06-25")[-1]
+    assert (last.job_name, last.status, last.row_count) == ("publish_kpis", "SUCCESS_NO_DATA", 0)
