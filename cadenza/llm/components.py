@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.session import work_root
@@ -19,7 +19,7 @@ Keep = Callable[[DataFrame], DataFrame]
 ORDERS = 3
 #: Buckets up to this size are compared member by member where leaders leave them divided.
 SMALL = 64
-#: How often larger buckets that stay divided get new leaders.
+#: How often larger buckets that stay divided get new leaders before all their links are searched for.
 ROUNDS = 2
 
 
@@ -54,16 +54,55 @@ def leader_pairs(members: DataFrame, keep: Keep, seed: int = 0) -> DataFrame:
             .select("a", F.col("node").alias("b")).distinct())
 
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                  store: Callable[[DataFrame], None]) -> DataFrame:
+def rare_keys(items: DataFrame, threshold: float) -> DataFrame:
+    """Keys under which linked nodes meet: columns ``bucket`` (an item) and ``node``.
+
+    ``items`` holds each ``node``'s distinct items and their ``weight``. Two nodes whose
+    Jaccard similarity, weighted or plain, reaches ``threshold`` share at least that part
+    of each one's weight. So their rarest common item has that much after it in either's
+    order from rare to common, and only such items are keys. Nodes made up of rare items
+    thus meet nobody, however common the rest of them is.
+    """
+    spread = items.groupBy("item").agg(F.count("*").alias("spread"))
+    onward = Window.partitionBy("node").orderBy(F.desc("spread"), "item").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("node")
+    least = threshold - 1e-6
+    return (items.join(spread, "item")
+            .select("node", "item", "spread", F.sum("weight").over(onward).alias("weight"), F.count("*").over(onward).alias("n"),
+                    F.sum("weight").over(whole).alias("all_weight"), F.count("*").over(whole).alias("all_n"))
+            .where((F.col("spread") > 1) & ((F.col("weight") >= least * F.col("all_weight")) | (F.col("n") >= least * F.col("all_n"))))
+            .select(F.col("item").alias("bucket"), "node"))
+
+
+def _divided(members: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
+    """Members of the buckets that hold several groups, with their ``root`` and the bucket's ``size``."""
+    labelled = keep(members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
+    divided = keep(labelled.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+                   .where("low < high").select("bucket", "size"))
+    return keep(labelled.join(divided, "bucket"))
+
+
+def _across(members: DataFrame) -> DataFrame:
+    """All pairs of a bucket's members from different groups; large buckets are dealt out in parts."""
+    parts = F.ceil(F.col("size") / SMALL).cast("int")
+    left = members.select("bucket", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"), F.col("node").alias("a"), F.col("root").alias("root_a"))
+    right = members.select("bucket", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("node").alias("b"), F.col("root").alias("root_b"))
+    return (left.join(right, ["bucket", "part"])
+            .where((F.col("root_a") != F.col("root_b")) & (F.col("a") < F.col("b"))).select("a", "b").distinct())
+
+
+def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], store: Callable[[DataFrame], None],
+                  contents: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
     """Join nodes that share a bucket and pass ``verify``; return ``node`` and ``root``.
 
     ``store`` first gets the nodes that share a bucket, to lay their contents aside.
-    ``verify`` takes pairs (``a``, ``b``) and returns those that are links. Leaders are
-    compared with their buckets first, which settles most. Buckets whose members still
-    belong to different groups are looked at again: small ones compare all members of
-    different groups; larger ones get new leaders ``ROUNDS`` times. Links near the
-    threshold can stay unseen only between members of such large, divided buckets.
+    ``verify`` takes pairs (``a``, ``b``) and returns those that are links: similar by
+    ``threshold`` over the items that ``contents`` lists for given nodes (``node``,
+    ``item``, ``weight``). Leaders are compared with their buckets first, which settles
+    most. Buckets whose members still belong to different groups are looked at again:
+    small ones compare all members of different groups. Larger ones get new leaders
+    ``ROUNDS`` times; then their members are compared wherever they share a rare item,
+    which misses no link.
     """
     spark = members.sparkSession
     folder = work_root(spark, "linked-groups")
@@ -74,20 +113,20 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     store(members.select("node").distinct())
     seen = keep(leader_pairs(members, keep))
     links = keep(verify(seen))
-    for seed in range(1, ROUNDS + 1):
+    for seed in range(1, ROUNDS + 2):
         roots = _components(links, keep)
-        labelled = keep(members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
-        divided = keep(labelled.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
-                       .where("low < high").select("bucket", "size"))
-        divided = keep(labelled.join(divided, "bucket"))
+        divided = _divided(members, roots, keep)
         small, large = divided.where(F.col("size") <= SMALL), divided.where(F.col("size") > SMALL)
         more = not large.isEmpty()
-        pairs = leader_pairs(large.select("bucket", "node"), keep, seed) if more else seen.limit(0)
+        if not more:
+            pairs = seen.limit(0)
+        elif seed <= ROUNDS:
+            pairs = leader_pairs(large.select("bucket", "node"), keep, seed)
+        else:
+            keys = rare_keys(contents(large.select("node").distinct()), threshold)
+            pairs = _across(_divided(keys, roots, keep))
         if seed == 1:
-            across = (small.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
-                      .join(small.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b")), "bucket")
-                      .where((F.col("root_a") != F.col("root_b")) & (F.col("a") < F.col("b"))).select("a", "b"))
-            pairs = pairs.union(across).distinct()
+            pairs = pairs.union(_across(small)).distinct()
         pairs = keep(pairs.join(seen, ["a", "b"], "left_anti")
                      .join(seen.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
         found = keep(verify(pairs))

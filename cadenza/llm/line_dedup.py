@@ -84,7 +84,11 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 20,
         shared = F.size(F.array_intersect("left", "right"))
         return both.where(shared >= threshold * (F.size("left") + F.size("right") - shared)).select("a", "b")
 
-    roots = linked_groups(members, verify, store)
+    def contents(chosen: DataFrame) -> DataFrame:
+        table = spark.read.schema("node long, shingles array<long>").parquet(stored)
+        return table.join(chosen, "node").select("node", F.explode("shingles").alias("item"), F.lit(1.0).alias("weight"))
+
+    roots = linked_groups(members, verify, store, contents, threshold)
     fs.delete_tree(spark, stored)
     rooted = firsts.join(roots, "node", "left").select("node", "place", "copies", F.coalesce("root", "node").alias("root")).checkpoint()
     groups = (rooted.groupBy("root").agg(F.min("place").alias("kept"), F.sum("copies").alias("size"))
