@@ -19,10 +19,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|select|object)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|select|object)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*+>?|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+(?:>|\Z))", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+VALUES = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""")
+HIDDEN = re.compile(r"(?<![^\s=/])hidden(?![^\s=/>])", re.I)
 #: Elements that stay open until they are closed and can hold blocks.
 CONTAINERS = set("html body div article main section nav header footer aside form ul ol dl table tr menu dialog figure fieldset details blockquote".split())
 #: Elements that begin a new block without holding others here.
@@ -54,21 +57,52 @@ def _named(rest: str) -> frozenset[str]:
     return frozenset(w.lower() for m in NAMES.findall(rest) for w in WORDS.findall(" ".join(m)))
 
 
-def _container_score(tag: str, rest: str, in_article: bool) -> float:
-    names = _named(rest)
-    if tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES or re.search(r"\bhidden\b", rest):
+@lru_cache(maxsize=4096)
+def _hidden(rest: str) -> bool:
+    """Whether an element has the attribute ``hidden``, whatever its other attributes say."""
+    return "hidden" in rest.lower() and HIDDEN.search(VALUES.sub("=", rest)) is not None
+
+
+def _container_score(tag: str, rest: str, in_article: bool, named: bool = True) -> float:
+    """What a container adds to its blocks; the whole page's and the main element's names say nothing."""
+    names = _named(rest) if named and tag not in ("html", "body", "main") else frozenset()
+    if tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES or _hidden(rest):
         return IN_BOILERPLATE
     if tag == "header" or "header" in names:
         return 0.0 if in_article else IN_PAGE_HEADER
     if tag in ("article", "main"):
         return IN_ARTICLE
-    return IN_CONTENT_NAME if names & CONTENT_NAMES and tag not in ("html", "body") else 0.0
+    return IN_CONTENT_NAME if names & CONTENT_NAMES else 0.0
+
+
+def _clear_wrappers(blocks: list[Block], containers: list[tuple[int, str, float]]) -> None:
+    """Give back what names cost the containers around main elements and the first article.
+
+    Such names describe the page's layout. Articles that are named as boilerplate
+    themselves (comments, teasers) do not count, nor do later ones: those may be either.
+    """
+    if not any(cost for _, _, cost in containers):
+        return
+    inner = [i for i, (_, tag, _) in enumerate(containers) if tag == "main"]
+    inner += [i for i, (_, tag, cost) in enumerate(containers) if tag == "article" and not cost][:1]
+    wrappers = set()
+    for i in inner:
+        while i := containers[i][0]:
+            wrappers.add(i)
+    for block in blocks:
+        i = block.container
+        while i:
+            if i in wrappers:
+                block.score += containers[i][2]
+            i = containers[i][0]
 
 
 def page_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, each with its log-odds for being content."""
     blocks: list[Block] = []
     stack: list[tuple[str, int, float, bool]] = [("", 0, BIAS, False)]
+    # Each container's parent, tag and what its names cost.
+    containers: list[tuple[int, str, float]] = [(0, "", 0.0)]
     parts: list[str] = []
     leaf, opened, in_link, linked, place = "", 0, False, 0, 0
 
@@ -101,9 +135,10 @@ def page_blocks(page: str) -> list[Block]:
             leaf = ""
             if not tag["end"]:
                 opened += 1
-                _, _, score, in_article = stack[-1]
-                stack.append((name, opened, score + _container_score(name, tag["rest"], in_article),
-                              in_article or name in ("article", "main")))
+                _, parent, score, in_article = stack[-1]
+                own = _container_score(name, tag["rest"], in_article)
+                containers.append((parent, name, max(0.0, _container_score(name, tag["rest"], in_article, False) - own) if own < 0 else 0.0))
+                stack.append((name, opened, score + own, in_article or name in ("article", "main")))
             elif any(s[0] == name for s in stack):
                 while stack.pop()[0] != name:
                     pass
@@ -116,6 +151,7 @@ def page_blocks(page: str) -> list[Block]:
     if place < len(page):
         add(page[place:])
     close_block()
+    _clear_wrappers(blocks, containers)
     return blocks
 
 
