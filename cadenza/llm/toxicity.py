@@ -28,7 +28,9 @@ READINGS = {
 }
 #: Characters put between letters to set them apart.
 SEPARATORS = ".-_*~'`^,:;/\\#%&=​­"
-#: Costs in nats: a symbol read as a letter, a separator dropped, a symbol dropped inside a word and at its end.
+#: Symbols that also end or follow plain words.
+PUNCTUATION = "!|+("
+#: Costs in nats: a symbol read as a letter, a separator (or punctuation at the end) dropped, another symbol dropped inside a word and at its end.
 SUBSTITUTED, DROPPED, NOISE, TRAILING = 0.2, 0.1, 10.0, 5.0
 SYMBOLS = 64
 BITS = 19
@@ -36,6 +38,7 @@ GRAMS = (4, 5)
 _MULTIPLIERS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 _LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x3000)), bool, 0x3000)
 _MARKS = np.isin(np.arange(0x3000), [ord(c) for c in [*READINGS, *SEPARATORS]])
+_READABLE = np.isin(np.arange(0x3000), [ord(c) for c in READINGS])
 
 
 def letters(codes: np.ndarray) -> np.ndarray:
@@ -86,6 +89,7 @@ class Restorer:
     def options(self, word: str) -> list[list[tuple[str, float]]]:
         """For each place of the word, what it may stand for and at what cost."""
         out, i = [], 0
+        last = max((k for k, c in enumerate(word) if c.isalpha() or c in READINGS), default=-1)
         while i < len(word):
             end = i + 1
             while end < len(word) and word[end] == word[i]:
@@ -94,7 +98,8 @@ class Restorer:
             if char.isalpha():
                 out.append([(char, 0.0), (char * 2, 0.0)] if run > 2 else [(char * run, 0.0)])
             elif char in READINGS and run < 3:
-                out.append([(r * run, SUBSTITUTED) for r in READINGS[char]] + [("", NOISE if end < len(word) else TRAILING)])
+                dropped = NOISE if end <= last else DROPPED if char in PUNCTUATION else TRAILING
+                out.append([(r * run, SUBSTITUTED) for r in READINGS[char]] + [("", dropped)])
             elif char in SEPARATORS or char in READINGS:
                 out.append([("", DROPPED)])
             else:
@@ -126,22 +131,26 @@ class Restorer:
         return best
 
     def suspects(self, group: TextGroup) -> list[tuple[int, int]]:
-        """First and last word of every disguised word or run of single letters."""
+        """First and last word of every disguised word or run of single letters and symbols read as such."""
         codes = group.codes
         letter = letters(codes)
         small = np.minimum(codes, 0x2FFF)
         marked = _MARKS[small[:-1]] & letter[1:] & (codes[:-1] < 0x3000)
         tripled = np.append((codes[:-2] == codes[1:-1]) & (codes[1:-1] == codes[2:]) & letter[2:], False) if len(codes) > 2 else marked & False
         places = np.flatnonzero(marked | tripled[: len(marked)])
-        words = np.unique(np.searchsorted(group.word_start, places, "right") - 1)
-        out = [(int(w), int(w)) for w in words if w >= 0]
-        single = (group.word_end - group.word_start == 1) & letter[group.word_start]
+        words = np.searchsorted(group.word_start, places, "right") - 1
+        readable = _READABLE[small]
+        mixed = np.unique(np.searchsorted(group.word_start, np.flatnonzero(readable), "right") - 1)
+        letters_before = np.concatenate([[0], np.cumsum(letter)])
+        mixed = mixed[letters_before[group.word_end[mixed]] > letters_before[group.word_start[mixed]]]
+        out = [(int(w), int(w)) for w in np.union1d(words, mixed) if w >= 0]
+        single = (group.word_end - group.word_start == 1) & (letter | readable)[group.word_start]
         edges = np.flatnonzero(np.diff(single, prepend=False, append=False))
         text_of = group.word_text
         for a, b in zip(edges[0::2].tolist(), edges[1::2].tolist()):
             while b - a >= 3:  # a run may go on into the next text
                 end = min(b, int(group.first_word[text_of[a] + 1]))
-                if end - a >= 3:
+                if end - a >= 3 and letter[group.word_start[a:end]].any():
                     out.append((a, end - 1))
                 a = end
         return sorted(out)
