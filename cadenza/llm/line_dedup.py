@@ -1,7 +1,8 @@
 """Remove lines that repeat, exactly or nearly, across a whole corpus.
 
 A line is a set of character shingles: the 12 characters from each word's start on
-(from each character on in scripts without spaces). MinHash values of the sets,
+(from each character on in scripts without spaces and in words over 12 characters, such
+as addresses and rows of values, so that every character counts). MinHash values of the sets,
 two to a band, bring similar lines together; their exact Jaccard similarity decides,
 and one line of each connected group stays. Only DataFrame functions are used.
 """
@@ -19,7 +20,7 @@ from cadenza.sources import fs
 
 #: Thai, Lao, Khmer, Chinese and Japanese characters, which words are not spaced in.
 UNSPACED = r"\u0E00-\u0EFF\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
-SHINGLE = rf"(?=(\S.{{0,11}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]+)"
+SHINGLE = rf"(?=(\S.{{0,11}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,12}}+(?![^\s{UNSPACED}])|[^\s{UNSPACED}])"
 BANDS, ROWS = 6, 2
 
 
