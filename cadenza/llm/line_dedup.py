@@ -44,12 +44,12 @@ def band_keys(line: Column) -> Column:
     return F.element_at(F.transform(F.array(hashes), keys), 1)
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """Each comparable line: its row's ``id`` and ``text_hash``, ``pos``, ``line`` and hash ``node``."""
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each line that is not blank: its row's ``id`` and ``text_hash``, ``pos``, ``line`` and hash ``node``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")))
             .select("id", "text_hash", "pos", F.trim("col").alias("line"))
-            .where(F.length("line") >= min_chars).withColumn("node", F.xxhash64("line")))
+            .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line")))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 20, id_col: str = "doc_id",
@@ -58,14 +58,14 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 20,
 
     Lists only rows that lose a line. Of each group of similar lines the one in the row
     with the smallest id stays, at its first position. Lines under ``min_chars``
-    characters are never compared: short ones coincide by chance. Rows equal in id and
+    characters match only their exact copies; blank lines stay. Rows equal in id and
     text are treated as one; null texts have no lines; null ids sort first.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    lines = _lines(docs, id_col, text_col, min_chars)
+    lines = _lines(docs, id_col, text_col)
     place = F.struct("id", "text_hash", "pos")
-    signed = (lines.withColumn("buckets", band_keys(F.col("line"))).groupBy("node")
+    signed = (lines.withColumn("buckets", F.when(F.length("line") >= min_chars, band_keys(F.col("line")))).groupBy("node")
               .agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")).checkpoint())
     firsts = signed.drop("buckets")
     members = signed.select(F.explode("buckets").alias("bucket"), "node")
