@@ -15,9 +15,11 @@ from cadenza.llm.near_duplicates import duplicate_groups
 from cadenza.llm.packing import pack_documents
 from cadenza.llm.quality import judge_quality, quality_model
 from cadenza.llm.sharding import shard_documents
+from cadenza.llm.simhash import fingerprint_groups
 from cadenza.llm.tokens import count_tokens, tokenizer_path
 from cadenza.llm.toxicity import toxicity_model, toxicity_score
 from cadenza.llm.vector_search import top_k_inner_products
+from cadenza.llm.whitening import whiten
 from cadenza.session import work_root
 
 
@@ -96,3 +98,13 @@ def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.size(F.split(text, "\n")).alias("n_lines"))
     return (rows.join(repeated_lines(docs), ["doc_id", "text_hash"], "left")
             .select("doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines")))
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash, and the smallest id that links of at most two bits lead to."""
+    return fingerprint_groups(table(spark, folder, "documents"), radius=2, words=3)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every vector; equal vectors enter the fit once."""
+    return whiten(table(spark, folder, "embeddings"), components=16, scale=64)
