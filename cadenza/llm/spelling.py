@@ -3,6 +3,7 @@
 Words of one length form blocks, stored as matrices of letter counts. The product of
 two blocks gives the squared distance of every pair. One replaced letter makes it two
 and one inserted letter one, so only pairs up to that are compared letter by letter.
+Blocks are kept apart by the same bound on a few groups of letters.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ RUN = re.compile(rb"[a-z\xC0-\xFF]+")
 HELD_WORDS = 500_000
 #: Words of a block, fewer where they are long.
 BLOCK, BLOCK_CHARS = 2048, 1 << 20
-#: Tasks over which the pairs of blocks are spread.
-MOST_TASKS = 4096
+#: Pairs of blocks that a task compares.
+PAIRS_IN_TASK = 64
+#: Letters in groups of about equal frequency in European languages; all others form a group too.
+GROUPS = ("ehkoqw", "agnptxz", "dfirvy")
 
 
 def word_counts(docs: DataFrame, min_chars: int = 6, text_col: str = "text") -> DataFrame:
@@ -58,14 +61,21 @@ def letter_counts(codes: np.ndarray) -> np.ndarray:
     cells = np.arange(len(codes))[:, None] * 256 + codes
     counts = np.bincount(cells.ravel(), minlength=256 * len(codes)).reshape(-1, 256)
     # Single precision is exact while sums of products stay below 2 ** 24.
-    return counts[:, 97:].astype(np.float32 if codes.shape[1] < 4096 else np.float64)
+    return counts.astype(np.float32 if codes.shape[1] < 2048 else np.float64)
+
+
+def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Between all rows of two blocks of letter counts, as one matrix product."""
+    shared = np.flatnonzero(a.any(0) & b.any(0))
+    ones = np.ones((max(len(a), len(b)), 1), a.dtype)
+    left = np.hstack([a[:, shared], (a * a).sum(1, keepdims=True), ones[: len(a)]])
+    right = np.hstack([-2 * b[:, shared], ones[: len(b)], (b * b).sum(1, keepdims=True)])
+    return left @ right.T
 
 
 def one_edit_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of all words one edit apart; words of ``right`` are as long, or one letter longer."""
-    a, b = letter_counts(left), letter_counts(right)
-    distance = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * (a @ b.T)
-    i, j = np.nonzero(distance <= 2)
+    i, j = np.nonzero(squared_distances(letter_counts(left), letter_counts(right)) <= 2)
     length, longer = left.shape[1], right.shape[1] - left.shape[1]
     edits = np.zeros(len(i), bool)
     step = max(1, (1 << 24) // max(length, 1))
@@ -84,30 +94,42 @@ def _texts(codes: np.ndarray, places: np.ndarray) -> pd.Series:
     return pd.Series([codes[k].tobytes().decode("latin-1") for k in places], dtype=object)
 
 
+def _partners() -> list[tuple[int, ...]]:
+    """Changes of the group counts that one edit can make, each pair of blocks listed once."""
+    unit = np.eye(len(GROUPS) + 1, dtype=int)
+    moved = [unit[i] - unit[j] for i in range(len(unit)) for j in range(i)]
+    return [tuple(map(int, change)) for change in (0 * unit[0], *moved, *unit)]
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of words one edit apart: ``word``, ``n``, ``near`` and ``near_n``, each pair both ways.
 
     ``words`` is a stored table of distinct ``word``s of Latin-1 letters and their count ``n``.
+    Words with equally many letters of each group, and so of one length, form a block. One
+    edit adds a letter to one group or moves it to another, so a block meets only its few
+    neighbours. Blocks are divided where they would be too large for a task.
     """
-    sized = words.withColumn("length", F.length("word"))
-    in_block = F.greatest(F.lit(1), F.least(F.lit(BLOCK), F.floor(F.lit(BLOCK_CHARS) / F.col("length"))))
-    blocks = (sized.groupBy("length").agg(F.count("*").alias("n_words"))
-              .select("length", F.ceil(F.col("n_words") / in_block).cast("int").alias("blocks")).checkpoint())
+    in_groups = [F.length("word") - F.length(F.translate("word", letters, "")) for letters in GROUPS]
+    cell = F.array(*in_groups, F.length("word") - sum(in_groups, F.lit(0)))
+    placed = words.select("word", "n", F.length("word").alias("length"), cell.alias("cell")).checkpoint()
+    in_block = F.greatest(F.lit(1), F.least(F.lit(BLOCK), F.floor(F.lit(BLOCK_CHARS) / F.first("length"))))
+    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / in_block).cast("int").alias("blocks")).checkpoint()
 
     def store(block: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"length": block["length"][:1], "block": block["block"][:1], "ns": [block["n"].to_numpy("<i8").tobytes()],
-                             "codes": ["".join(block["word"]).encode("latin-1")]})
-
-    stored = (sized.join(blocks, "length").select("length", F.pmod(F.xxhash64("word"), "blocks").cast("int").alias("block"), "word", "n")
-              .groupBy("length", "block").applyInPandas(store, "length int, block int, ns binary, codes binary").checkpoint())
-    # A block meets the later blocks of its length, itself included, and all blocks of words one letter longer.
-    first = stored.select("length", "block", F.col("ns").alias("left_ns"), F.col("codes").alias("left_codes")).join(blocks, "length")
-    alike = first.select(F.col("length").alias("left_length"), F.col("block").alias("left_block"), "left_ns", "left_codes", "length",
-                         F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"))
-    longer = (first.drop("blocks").withColumn("longer", F.col("length") + 1)
-              .join(blocks.select(F.col("length").alias("longer"), "blocks"), "longer")
-              .select(F.col("length").alias("left_length"), F.col("block").alias("left_block"), "left_ns", "left_codes",
-                      F.col("longer").alias("length"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+        return pd.DataFrame({"cell": block["cell"][:1], "block": block["block"][:1], "length": block["length"][:1],
+                             "ns": [block["n"].to_numpy("<i8").tobytes()], "codes": ["".join(block["word"]).encode("latin-1")]})
+
+    dealt = placed.join(cells, "cell").withColumn("block", F.pmod(F.xxhash64("word"), "blocks").cast("int"))
+    stored = (dealt.select("cell", "block", "length", "word", "n").groupBy("cell", "block")
+              .applyInPandas(store, "cell array<int>, block int, length int, ns binary, codes binary").checkpoint())
+    changes = F.explode(F.array(*[F.array(*map(F.lit, change)) for change in _partners()])).alias("change")
+    met = (stored.select(F.col("cell").alias("left_cell"), F.col("block").alias("left_block"), F.col("length").alias("left_length"),
+                         F.col("ns").alias("left_ns"), F.col("codes").alias("left_codes"), changes)
+           .withColumn("cell", F.zip_with("left_cell", "change", lambda x, y: x + y)).join(cells, "cell")
+           .withColumn("same_cell", F.col("cell") == F.col("left_cell"))
+           .withColumn("block", F.explode(F.sequence(F.when(F.col("same_cell"), F.col("left_block")).otherwise(0), F.col("blocks") - 1)))
+           .withColumn("itself", F.col("same_cell") & (F.col("block") == F.col("left_block")))
+           .select("cell", "block", "itself", "left_length", "left_ns", "left_codes"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -115,15 +137,14 @@ def near_words(words: DataFrame) -> DataFrame:
                 left = np.frombuffer(pair.left_codes, np.uint8).reshape(-1, pair.left_length)
                 right = np.frombuffer(pair.codes, np.uint8).reshape(-1, pair.length)
                 i, j = one_edit_pairs(left, right)
-                if pair.left_length == pair.length and pair.left_block == pair.block:
+                if pair.itself:
                     i, j = i[i < j], j[i < j]
                 yield pd.DataFrame({"word": _texts(left, i), "n": np.frombuffer(pair.left_ns, "<i8")[i],
                                     "near": _texts(right, j), "near_n": np.frombuffer(pair.ns, "<i8")[j]})
 
-    met = alike.unionByName(longer)
-    n_pairs = met.count()
     # Comparing takes long for the few bytes of a block, so the pairs are dealt out evenly.
-    found = (met.join(stored, ["length", "block"]).repartition(min(max(n_pairs, 1), MOST_TASKS))
+    n_tasks = met.count() // PAIRS_IN_TASK + 1
+    found = (met.join(stored, ["cell", "block"]).repartition(n_tasks)
              .mapInPandas(compare, "word string, n long, near string, near_n long"))
     both = F.array(F.struct("word", "n", "near", "near_n"),
                    F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
