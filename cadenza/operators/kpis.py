@@ -76,11 +76,15 @@ def song_play_counts(validated: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("song_plays")))
 
 
-def top_songs(dated: DataFrame, k: int = 3) -> DataFrame:
+def song_day_counts(dated: DataFrame) -> DataFrame:
+    """Plays per ``metric_date`` and song, as ``song_plays``: all that both rankings need."""
+    return (dated.groupBy("metric_date", "track_genre", "track_id", "track_name")
+            .agg(F.count(F.lit(1)).alias("song_plays")))
+
+
+def rank_songs(counts: DataFrame, k: int = 3) -> DataFrame:
     """At most ``k`` songs per ``(metric_date, track_genre)`` by plays, ties by
     ``track_id``; ``track_id`` is not output, so equal names stay two rows."""
-    counts = (dated.groupBy("metric_date", "track_genre", "track_id", "track_name")
-              .agg(F.count(F.lit(1)).alias("song_plays")))
     order = Window.partitionBy("metric_date", "track_genre").orderBy(
         F.col("song_plays").desc(), F.col("track_id").asc())
     ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -88,6 +92,35 @@ def top_songs(dated: DataFrame, k: int = 3) -> DataFrame:
                          F.col("rank").cast("int").alias("rank"))
 
 
+def top_songs(dated: DataFrame, k: int = 3) -> DataFrame:
+    return rank_songs(song_day_counts(dated), k)
+
+
+def rankings(counts: DataFrame, songs: int = 3, genres: int = 5) -> DataFrame:
+    """Top songs of each genre and top genres of each date in one table, from plays per song.
+
+    ``ranking`` names the list; ``plays`` are the song's or the genre's, and top genres
+    have no ``track_name``. ``counts`` is read twice and should be a stored table.
+    """
+    listens = counts.groupBy("metric_date", "track_genre").agg(F.sum("song_plays").alias("total_genre_listens"))
+    return (rank_songs(counts, songs)
+            .select(F.lit("top_songs").alias("ranking"), "metric_date", "track_genre", "rank", "track_name", F.col("song_plays").alias("plays"))
+            .unionByName(rank_genres(listens, genres).select(
+                F.lit("top_genres").alias("ranking"), "metric_date", "track_genre", "rank", F.lit(None).cast("string").alias("track_name"),
+                F.col("total_genre_listens").alias("plays"))))
+
+
+def metric_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Genre KPI rows of two states that differ, with counts and time before and after (0 where absent)."""
+    measures = ("listen_count", "unique_listeners", "total_listening_time_ms")
+    keys = ["metric_date", "track_genre"]
+    both = before.select(*keys, *[F.col(m).alias(f"{m}_before") for m in measures]).join(
+        after.select(*keys, *[F.col(m).alias(f"{m}_after") for m in measures]), keys, "full")
+    values = [F.coalesce(F.col(f"{m}_{side}"), F.lit(0)).cast("long").alias(f"{m}_{side}") for m in measures for side in ("before", "after")]
+    changed = " OR ".join(f"{m}_before <> {m}_after" for m in measures)
+    return both.select(*keys, *values).where(changed)
+
+
 def genre_listens(dated: DataFrame) -> DataFrame:
     """Plays per ``(metric_date, track_genre)`` as ``total_genre_listens``."""
     return (dated.groupBy("metric_date", "track_genre")

@@ -45,6 +45,7 @@ from cadenza.sinks.audit import SUCCESS, StageOutcome, append_status, run_stage
 from cadenza.sinks.serving import read_store, write_store
 from cadenza.sources.partitions import read_partition, read_partitioned
 from cadenza.sources.tables import read_inputs, read_table
+from cadenza.streaming import StreamLayout, corrections
 
 RUN_DATE = DEFAULT_RUN_DATE
 
@@ -382,6 +383,16 @@ def validate_landing_day(spark: SparkSession, sf_dir: str, landing_date: str = "
     return incremental.landing_day_from_log(streams, users, songs, landing_date, run_date)
 
 
+def retract_landing_day(spark: SparkSession, sf_dir: str, landing_date: str = "2026-03-15") -> DataFrame:
+    """Store all plays, take one landing day back, and return the genre KPIs that changed."""
+    streams, users, songs = read_inputs(spark, sf_dir)
+    layout = StreamLayout(work_root(spark, "retract"))
+    incremental.load_history(streams, users, songs, layout)
+    before = read_partitioned(spark, layout.kpis, GENRE_METRICS).checkpoint()
+    corrections.retract_landing_day(spark, layout, landing_date, *corrections.stored_dimensions(spark, layout))
+    return kpis.metric_changes(before, read_partitioned(spark, layout.kpis, GENRE_METRICS))
+
+
 def refresh_touched_event_days(spark: SparkSession, sf_dir: str,
                                landing_date: str = "2026-03-20") -> DataFrame:
     """After one landing day, the refreshed event-day KPIs of the days it touched."""

@@ -108,6 +108,19 @@ TOP_GENRES = T.StructType([
     T.StructField("rank", T.IntegerType()),
 ])
 
+RANKINGS = T.StructType([
+    T.StructField("ranking", T.StringType()),
+    T.StructField("metric_date", T.DateType()),
+    T.StructField("track_genre", T.StringType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("track_name", T.StringType()),
+    T.StructField("plays", T.LongType()),
+])
+
+# The served rankings: dates are text, as in the other serving table.
+SERVED_RANKINGS = T.StructType([T.StructField("metric_date", T.StringType()) if f.name == "metric_date" else f
+                                for f in RANKINGS.fields])
+
 # Validation rules. Required columns must exist; mandatory ones must be non-null.
 USER_KEY = ("user_id",)
 USER_REQUIRED = ("user_id", "user_name", "user_age", "user_country", "created_at")

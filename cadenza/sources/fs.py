@@ -7,6 +7,8 @@ on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +46,24 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
                   for s in fs.listStatus(jpath) if s.isFile())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small text file."""
+    return spark.read.option("wholetext", "true").text(path).first()[0]
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears complete or not at all; fail if it exists."""
+    fs, jpath = _fs_and_path(spark, path)
+    draft = jpath.suffix(f".{uuid.uuid4().hex[:8]}")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if fs.exists(jpath) or not fs.rename(draft, jpath):
+        raise FileExistsError(path)
+
+
 class ForeignContentError(RuntimeError):
     """A folder to remove holds files that no Spark write produced."""
 

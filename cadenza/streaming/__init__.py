@@ -2,15 +2,10 @@
 KPIs of touched listening days, and bounded-state deduplication."""
 
 from cadenza.streaming.dedup import DedupLayout, dedup_batch, read_deduped, start_dedup
-from cadenza.streaming.ingest import (
-    StreamLayout,
-    play_file_stream,
-    process_batch,
-    refresh_days,
-    start_ingest,
-)
+from cadenza.streaming.ingest import play_file_stream, process_batch, refresh_days, start_ingest
+from cadenza.streaming.store import StreamLayout, compact_days, read_stored, superseded_folders
 
 __all__ = [
-    "DedupLayout", "StreamLayout", "dedup_batch", "play_file_stream", "process_batch", "read_deduped",
-    "refresh_days", "start_dedup", "start_ingest",
+    "DedupLayout", "StreamLayout", "compact_days", "dedup_batch", "play_file_stream", "process_batch", "read_deduped",
+    "read_stored", "refresh_days", "start_dedup", "start_ingest", "superseded_folders",
 ]

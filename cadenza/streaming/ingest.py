@@ -3,15 +3,15 @@
 A file stream of play files drives ``foreachBatch``. Each micro-batch:
 
 1. deduplicates its own plays (earliest-arriving copy per play key);
-2. drops play keys already stored by earlier batches. Keys are stored
+2. drops play keys that earlier batches delivered. Deliveries are stored
    partitioned by listening day, and a repeat has the same ``listen_time``, so
-   only the stored days the batch touches are read;
+   only the key columns of the days the batch touches are read;
 3. labels the new plays with the validation rules (null field, unknown song
    or user, range rule) against fixed clean dimensions;
-4. writes clean plays, quarantined plays (with the reason) and the batch's
-   keys, each under ``batch_id=<id>`` with a partition overwrite, so a replay
-   of the batch after a failure rewrites the same rows instead of adding
-   copies; stored keys of the batch itself are ignored on replay;
+4. writes clean plays, quarantined plays (with the reason) and everything the
+   batch delivered, each under ``batch_id=<id>`` with a partition overwrite, so a
+   replay of the batch after a failure rewrites the same rows instead of adding
+   copies; stored deliveries of the batch itself are ignored on replay;
 5. optionally recomputes the event-day genre KPIs of the listening days the
    batch touched, from all clean plays of those days, replaces those days in
    the KPI table and upserts their serving items.
@@ -25,7 +25,6 @@ gives exact results instead.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,49 +35,10 @@ from cadenza.functions import utc_date
 from cadenza.operators import kpis, quality
 from cadenza.operators.enrich import label_plays
 from cadenza.plans.publish import publish_metrics
-from cadenza.schemas import GENRE_METRICS, PLAY_KEY, STREAMS
+from cadenza.schemas import GENRE_METRICS, PLAY_KEY, PLAY_ORDER, SONGS, STREAMS, USERS
 from cadenza.sinks.partitioned import replace_partitions, write_partitions
-from cadenza.sources import fs
 from cadenza.sources.partitions import read_partitions
-
-
-@dataclass
-class StreamLayout:
-    """Folders of a streaming deployment, all below ``root``."""
-    root: str
-
-    @property
-    def validated(self) -> str:
-        return f"{self.root}/validated"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def keys(self) -> str:
-        return f"{self.root}/play_keys"
-
-    @property
-    def kpis(self) -> str:
-        return f"{self.root}/event_day_genre_metrics"
-
-    @property
-    def serving(self) -> str:
-        return f"{self.root}/serving"
-
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/_staging"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-
-KEY_SCHEMA = T.StructType([STREAMS["user_id"], STREAMS["track_id"], STREAMS["listen_time"],
-                           T.StructField("event_date", T.DateType()),
-                           T.StructField("batch_id", T.LongType())])
+from cadenza.streaming.store import SCHEMAS, StreamLayout, read_stored, song_plays
 
 
 def play_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None,
@@ -90,17 +50,31 @@ def play_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigg
     return reader.parquet(landing_root)
 
 
-def _stored_keys(spark: SparkSession, layout: StreamLayout, days: list[dt.date],
-                 with_null_day: bool, batch_id: int) -> DataFrame:
-    # Only the folders of the touched listening days are listed and read.
-    stored = read_partitions(spark, layout.keys, "event_date", days, KEY_SCHEMA, include_null=with_null_day)
-    return stored.where(F.col("batch_id") < batch_id)
+def listening_days(plays: DataFrame) -> list[dt.date | None]:
+    """The listening days of some plays; None stands for plays without a listen time."""
+    return [r[0] for r in plays.select(utc_date("listen_time").alias("d")).distinct().collect()]
+
+
+def distinct_deliveries(plays: DataFrame) -> DataFrame:
+    """The first copy of each play on each landing day that delivered it."""
+    return quality.dedup_by_key(plays.select(*STREAMS.names), (*PLAY_KEY, "year", "month", "day"), PLAY_ORDER)
+
+
+def placed(plays: DataFrame, batch_id: int) -> DataFrame:
+    """Plays with the listening day and batch that they are stored under."""
+    return (plays.withColumn("event_date", utc_date("listen_time"))
+            .withColumn("batch_id", F.lit(batch_id).cast("long")))
 
 
-def _touched_days(deduped: DataFrame) -> tuple[list[dt.date], bool]:
-    rows = deduped.select(utc_date("listen_time").alias("d")).distinct().collect()
-    days = sorted(r["d"] for r in rows if r["d"] is not None)
-    return days, any(r["d"] is None for r in rows)
+def settled(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """Placed plays with their song, their user and the ``reason`` that decides where they go."""
+    return label_plays(plays, songs.select(*SONGS.names), users.select(*USERS.names))
+
+
+def split_settled(outcome: DataFrame) -> dict[str, DataFrame]:
+    """The rows of the validated and the quarantine table."""
+    return {"validated": outcome.where(F.col("reason") == "valid").select(*SCHEMAS["validated"].names),
+            "quarantine": outcome.where(F.col("reason") != "valid").select(*SCHEMAS["quarantine"].names)}
 
 
 def process_batch(batch: DataFrame, batch_id: int, songs: DataFrame, users: DataFrame,
@@ -111,59 +85,62 @@ def process_batch(batch: DataFrame, batch_id: int, songs: DataFrame, users: Data
     ``songs`` and ``users`` are the clean dimensions.
     """
     spark = batch.sparkSession
-    deduped = quality.dedup_plays(batch.select(*STREAMS.names)).persist(StorageLevel.MEMORY_AND_DISK)
+    delivered = placed(distinct_deliveries(batch), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        days, null_day = _touched_days(deduped)
-        stored = _stored_keys(spark, layout, days, null_day, batch_id)
+        stored = (read_stored(spark, layout, "deliveries", listening_days(delivered))
+                  .where(F.col("batch_id") < batch_id).select(*PLAY_KEY).distinct())
+        deduped = quality.dedup_plays(delivered)
         conditions = [deduped[c].eqNullSafe(stored[c]) for c in PLAY_KEY]
-        fresh = deduped.join(stored, conditions, "left_anti") \
-            .withColumn("event_date", utc_date("listen_time")) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long")) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = deduped.join(stored, conditions, "left_anti")
         # Label once; the clean plays and the quarantine are two filters of it.
-        outcome = label_plays(fresh, songs, users).persist(StorageLevel.MEMORY_AND_DISK)
+        outcome = settled(fresh, songs, users).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            valid = outcome.where(F.col("reason") == "valid").drop("reason", "missing")
-            rejected = outcome.where(F.col("reason") != "valid").select(
-                *STREAMS.names, "event_date", "batch_id", "reason")
-            # Clean plays and keys are partitioned by listening day first, so the
-            # refresh and the key lookup of later batches prune to the days they need.
-            _, changed = write_partitions(valid, layout.validated, ["event_date", "batch_id"])
-            replace_partitions(rejected, layout.quarantine, "batch_id", [batch_id])
-            write_partitions(fresh.select(*KEY_SCHEMA.names), layout.keys, ["event_date", "batch_id"])
+            # All tables are partitioned by listening day first, so the refresh and the
+            # key lookup of later batches prune to the days they need.
+            parts = split_settled(outcome)
+            _, changed = write_partitions(parts["validated"], layout.validated, ["event_date", "batch_id"])
+            write_partitions(song_plays(parts["validated"]), layout.song_plays, ["event_date", "batch_id"])
+            write_partitions(parts["quarantine"], layout.quarantine, ["event_date", "batch_id"])
+            write_partitions(delivered, layout.deliveries, ["event_date", "batch_id"])
         finally:
             outcome.unpersist()
-            fresh.unpersist()
     finally:
-        deduped.unpersist()
+        delivered.unpersist()
     if refresh_kpis and changed:
         refresh_days(spark, layout, sorted(map(dt.date.fromisoformat, changed)), loaded_at)
 
 
 def refresh_days(spark: SparkSession, layout: StreamLayout, days: list[dt.date],
                  loaded_at: dt.datetime | None = None) -> None:
-    """Recompute the event-day genre KPIs of ``days`` from all clean plays."""
-    if not fs.exists(spark, layout.validated):
+    """Recompute the genre KPIs, top songs and top genres of some listening days.
+
+    KPIs come from all clean plays of the days, rankings from the stored plays per song.
+    The days are replaced whole, in these tables and the serving table: a genre
+    without plays left disappears from them.
+    """
+    if not days:
         return
-    plays = read_partitions(spark, layout.validated, "event_date", days)
+    plays = read_stored(spark, layout, "validated", days)
     metrics = kpis.genre_metrics(kpis.with_metric_date(plays, kpis.event_day_basis()))
     replace_partitions(metrics, layout.kpis, "metric_date", days, cluster=True)
-    touched = spark.read.schema(GENRE_METRICS).parquet(layout.kpis).where(
-        F.col("metric_date").isin([str(d) for d in days]))
-    publish_metrics(touched, layout.serving, layout.staging, max(days), loaded_at)
+    counts = (read_stored(spark, layout, "song_plays", days)
+              .groupBy(F.col("event_date").alias("metric_date"), "track_genre", "track_id", "track_name").agg(F.sum("plays").alias("song_plays")))
+    replace_partitions(kpis.rankings(counts), layout.rankings, "metric_date", days, cluster=True)
+    touched = read_partitions(spark, layout.kpis, "metric_date", days, GENRE_METRICS)
+    publish_metrics(touched, layout.serving, layout.staging, max(days), loaded_at, whole_dates=days)
 
 
 def start_ingest(spark: SparkSession, plays_stream: DataFrame, songs: DataFrame, users: DataFrame,
                  layout: StreamLayout, refresh_kpis: bool = False, available_now: bool = True,
                  processing_time: str = "15 minutes"):
     """Start the ingest query; ``available_now`` processes what has landed and stops."""
-    # The dimensions are fixed for the life of the query: deduplicate and
-    # check them once, store them, and join every micro-batch to the stored copy.
-    dims = f"{layout.root}/_dimensions"
-    quality.clean_songs(songs).write.mode("overwrite").parquet(f"{dims}/songs")
-    quality.clean_users(users).write.mode("overwrite").parquet(f"{dims}/users")
-    clean_songs = spark.read.parquet(f"{dims}/songs")
-    clean_users = spark.read.parquet(f"{dims}/users")
+    from cadenza.streaming.corrections import stored_dimensions, update_dimensions
+
+    # The dimensions are fixed for the life of the query: deduplicate and check them
+    # once, store them, and join every micro-batch to the stored copy. If they changed
+    # since an earlier start, the stored plays are brought up to date first.
+    update_dimensions(spark, layout, songs, users, refresh_kpis)
+    clean_songs, clean_users = stored_dimensions(spark, layout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, batch_id, clean_songs, clean_users, layout, refresh_kpis)

@@ -204,3 +204,29 @@ def test_empty_rerun_publishes_nothing(spark, scratch):
     assert daily_run(spark, streams, users, songs, layout, "2024-06-25")[-1].row_count > 0
     last = daily_run(spark, streams.limit(0), users, songs, layout, "2024-06-25")[-1]
     assert (last.job_name, last.status, last.row_count) == ("publish_kpis", "SUCCESS_NO_DATA", 0)
+
+
+def test_rankings_load_replaces_its_date_only(spark, scratch):
+    """Rankings made up for the test: an empty genre fails, an empty name is served as null."""
+    from cadenza.plans.publish import publish_rankings_job
+    from cadenza.schemas import RANKINGS, SERVED_RANKINGS
+    from cadenza.sinks.audit import read_audit
+    from cadenza.sources.partitions import read_partitioned
+
+    def load(day, rows):
+        table = spark.createDataFrame([(ranking, dt.date.fromisoformat(day), *rest) for ranking, *rest in rows], RANKINGS)
+        return publish_rankings_job(table, f"{scratch}/serving", day, f"{scratch}/audit")
+
+    def served():
+        return sorted(map(tuple, read_partitioned(spark, f"{scratch}/serving", SERVED_RANKINGS).select(*SERVED_RANKINGS.names).collect()))
+
+    first = [("top_songs", "rock", 1, "A", 5), ("top_songs", "rock", 2, "B", 4)]
+    assert load("2026-04-19", first).status == "SUCCESS"
+    load("2026-04-20", first)
+    outcome = load("2026-04-20", [("top_songs", "pop", 1, "", 9), ("top_songs", "", 1, "C", 9), ("top_genres", "pop", 1, None, 9)])
+    assert (outcome.status, outcome.row_count) == ("PARTIAL_SUCCESS", 2)
+    assert served() == [("top_genres", "2026-04-20", "pop", 1, None, 9), ("top_songs", "2026-04-19", "rock", 1, "A", 5),
+                        ("top_songs", "2026-04-19", "rock", 2, "B", 4), ("top_songs", "2026-04-20", "pop", 1, None, 9)]
+    assert load("2026-04-20", []).status == "SUCCESS_NO_DATA"
+    assert [row[1] for row in served()] == ["2026-04-19"] * 2
+    assert read_audit(spark, f"{scratch}/audit").count() == 4
