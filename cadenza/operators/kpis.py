@@ -158,16 +158,21 @@ def country_top_genres(validated: DataFrame, k: int = 3) -> DataFrame:
             .select("user_country", "rank", "track_genre", "listen_count"))
 
 
-def listened_time_metrics(validated: DataFrame, stops: DataFrame) -> DataFrame:
-    """Genre KPIs per UTC listening day from the time actually listened.
+def with_listened_time(validated: DataFrame, stops: DataFrame) -> DataFrame:
+    """Validated plays with the milliseconds actually ``listened``.
 
     ``stops`` reports plays that ended early. The longest valid report of a play counts, up
     to the track's length; a play without one ran to its end.
     """
     key = ["user_id", "track_id", "listen_time"]
     played = stops.where("played_ms >= 0").groupBy(*key).agg(F.max("played_ms").alias("played_ms"))
-    listened = (validated.select(*key, "track_genre", "duration_ms").join(played, key, "left")
-                .withColumn("listened", F.least("duration_ms", "played_ms")))
+    return (validated.select(*key, "track_genre", "duration_ms").join(played, key, "left")
+            .withColumn("listened", F.least("duration_ms", "played_ms")))
+
+
+def listened_time_metrics(validated: DataFrame, stops: DataFrame) -> DataFrame:
+    """Genre KPIs per UTC listening day from the time actually listened (see ``with_listened_time``)."""
+    listened = with_listened_time(validated, stops)
     per_user = listened.groupBy(utc_date("listen_time").alias("metric_date"), "track_genre", "user_id").agg(
         F.count("*").alias("plays"), F.count_if(F.col("listened") < F.col("duration_ms")).alias("stopped"),
         F.sum("listened").alias("listened"))

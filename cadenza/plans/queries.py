@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.operators import enrich as enrich_ops
-from cadenza.operators import history, kpis, quality, reports, serving, sessions, trends
+from cadenza.operators import audience, history, kpis, overlaps, quality, reports, serving, sessions, trends
 from cadenza.plans import incremental
 from cadenza.plans.backfill import backfill_genre_metrics
 from cadenza.plans.daily import RunLayout, daily_run as run_daily, outcomes_frame
@@ -428,6 +428,17 @@ def listened_time_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kpis.listened_time_metrics(_validated(spark, sf_dir), read_table(spark, sf_dir, "play_stops"))
 
 
+def trailing_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct listeners per genre and overall in the 1, 7 and 28 days up to each day."""
+    return audience.trailing_listeners(audience.listener_days(_validated(spark, sf_dir)).checkpoint())
+
+
+def overlapping_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listeners whose plays overlap in time, with how many and the most at once."""
+    listened = kpis.with_listened_time(_validated(spark, sf_dir), read_table(spark, sf_dir, "play_stops"))
+    return overlaps.overlapping_plays(listened.select("user_id", "track_id", "listen_time", "listened").checkpoint())
+
+
 # History ------------------------------------------------------------------
 
 def serving_history(spark: SparkSession, sf_dir: str) -> DataFrame:
