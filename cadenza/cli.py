@@ -16,10 +16,8 @@ import json
 from pyspark.sql import functions as F
 
 from cadenza.functions import run_date_from_timestamp
-from cadenza.plans.daily import RunLayout, daily_run
-from cadenza.plans.metrics import compute_kpis_job
+from cadenza.plans.daily import RunLayout, daily_run, kpis_stage, validate_stage
 from cadenza.plans.publish import publish_kpis_job
-from cadenza.plans.validate import output_paths, validate_and_enrich_job
 from cadenza.session import build_session
 from cadenza.sources.tables import read_inputs, read_table
 
@@ -43,10 +41,9 @@ def main(argv: list[str] | None = None) -> None:
         result = [o.__dict__ for o in daily_run(spark, streams, users, songs, layout, run_date)]
     elif args.stage == "validate":
         streams, users, songs = read_inputs(spark, args.inputs)
-        result = validate_and_enrich_job(streams, users, songs, layout.outputs, run_date)
+        result = validate_stage(spark, streams, users, songs, layout, run_date).__dict__
     elif args.stage == "kpis":
-        result = compute_kpis_job(spark, output_paths(layout.outputs)["validated"], layout.metrics,
-                                  run_date).__dict__
+        result = kpis_stage(spark, layout, run_date).__dict__
     else:
         pending = read_table(spark, args.inputs, "pending_genre_metrics")
         result = [o.__dict__ for o in publish_kpis_job(spark, pending, layout.serving, layout.staging,

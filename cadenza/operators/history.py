@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +27,12 @@ def serving_history(writes: DataFrame) -> DataFrame:
                            F.lead("loaded_at").over(order).alias("replaced_at"))
 
 
-def cumulative_genre_metrics(streams: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+def cumulative_genre_metrics(streams: DataFrame, run_dates: list[dt.date], songs: DataFrame, users: DataFrame) -> DataFrame:
     """Genre KPIs as each landing day's run would have found them, over all plays landed by then.
 
     ``songs`` and ``users`` are the clean dimensions. Each play and each listener of a genre
     counts from its first landing day on, so one pass over the plays and a running sum
-    per genre replace a run per day.
+    per genre replace a run per day. ``run_dates`` are the landing days.
     """
     first_landed = (streams.where(all_present(streams, PLAY_KEY)).groupBy(*PLAY_KEY)
                     .agg(F.min(landing_date()).alias("landed")))
@@ -39,12 +41,10 @@ def cumulative_genre_metrics(streams: DataFrame, songs: DataFrame, users: DataFr
                  .withColumn("new", (F.row_number().over(
                      Window.partitionBy("track_genre", "user_id").orderBy("landed")) == 1).cast("long")))
     added = listeners.groupBy("track_genre", F.col("landed").alias("metric_date")).agg(
-        F.sum("plays").alias("plays"), F.sum("new").alias("new"), F.sum("time").alias("time"))
-    run_dates = streams.select(landing_date().alias("metric_date")).distinct()
-    genres = added.select("track_genre").distinct()
+        F.sum("plays").alias("plays"), F.sum("new").alias("new"), F.sum("time").alias("time")).checkpoint()
     # Genres times dates: as small as the KPI table itself.
-    every = genres.join(run_dates.agg(F.collect_set("metric_date").alias("dates"))).select(
-        "track_genre", F.explode("dates").alias("metric_date"))
+    dates = F.array(*[F.lit(day) for day in run_dates]).cast("array<date>")
+    every = added.select("track_genre").distinct().select("track_genre", F.explode(dates).alias("metric_date"))
     so_far = Window.partitionBy("track_genre").orderBy("metric_date")
     total = {c: F.sum(c).over(so_far) for c in ("plays", "new", "time")}
     return (every.join(added, ["track_genre", "metric_date"], "left")

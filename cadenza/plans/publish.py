@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions import date_text
 from cadenza.operators import serving
-from cadenza.sinks.audit import SUCCESS_NO_DATA, StageOutcome, append_statuses, run_stage
+from cadenza.sinks.audit import SUCCESS_NO_DATA, StageOutcome, append_statuses, record_failure, run_stage
 from cadenza.sinks.partitioned import replace_partition
 from cadenza.sinks.serving import upsert_items
 
@@ -34,23 +34,36 @@ def publish_kpis_job(spark: SparkSession, pending: DataFrame, serving_root: str,
     No pending rows: one ``SUCCESS_NO_DATA`` outcome and no change.
     """
     run_date = str(run_date)
-    if pending.isEmpty():
-        outcomes = [StageOutcome("publish_kpis", run_date, SUCCESS_NO_DATA, 0, "no pending KPI rows")]
-    else:
-        planned = [r.asDict() for r in serving.load_outcomes(pending, run_date).collect()]
-        loaded = upsert_items(serving.serving_items(pending, run_date), serving_root, staging_root,
-                              loaded_at)
-        expected = sum(r["loaded_items"] for r in planned)
-        if loaded != expected:
-            raise LoadCountMismatch(f"planned {expected} items, table received {loaded}")
-        outcomes = [StageOutcome("publish_kpis", r["metric_date"], r["status"], r["loaded_items"],
-                                 f"{r['loaded_items']} items loaded, {r['failed_rows']} rows failed")
-                    for r in sorted(planned, key=lambda r: r["metric_date"])]
+    try:
+        outcomes = _load_pending(pending, serving_root, staging_root, run_date, loaded_at)
+    except Exception as error:
+        if audit_root:
+            record_failure(spark, audit_root, "publish_kpis", run_date, error)
+        raise
     if audit_root:
         append_statuses(spark, audit_root, outcomes)
     return outcomes
 
 
+def load_outcomes(planned: DataFrame) -> list[StageOutcome]:
+    """One audit row per KPI date from ``serving.load_outcomes``."""
+    return [StageOutcome("publish_kpis", r["metric_date"], r["status"], r["loaded_items"],
+                         f"{r['loaded_items']} items loaded, {r['failed_rows']} rows failed")
+            for r in sorted(planned.collect(), key=lambda r: r["metric_date"])]
+
+
+def _load_pending(pending: DataFrame, serving_root: str, staging_root: str, run_date: str,
+                  loaded_at: dt.datetime | None) -> list[StageOutcome]:
+    if pending.isEmpty():
+        return [StageOutcome("publish_kpis", run_date, SUCCESS_NO_DATA, 0, "no pending KPI rows")]
+    outcomes = load_outcomes(serving.load_outcomes(pending, run_date))
+    loaded = upsert_items(serving.serving_items(pending, run_date), serving_root, staging_root, loaded_at)
+    expected = sum(o.row_count for o in outcomes)
+    if loaded != expected:
+        raise LoadCountMismatch(f"planned {expected} items, table received {loaded}")
+    return outcomes
+
+
 def publish_metrics(metrics: DataFrame, serving_root: str, staging_root: str,
                     run_date: str | dt.date, loaded_at: dt.datetime | None = None,
                     whole_dates: Iterable[dt.date] = ()) -> StageOutcome:

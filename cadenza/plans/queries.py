@@ -20,9 +20,9 @@ from cadenza.operators import enrich as enrich_ops
 from cadenza.operators import audience, history, kpis, overlaps, quality, reports, serving, sessions, trends
 from cadenza.plans import incremental
 from cadenza.plans.backfill import backfill_genre_metrics
-from cadenza.plans.daily import RunLayout, daily_run as run_daily, outcomes_frame
+from cadenza.plans.daily import RunLayout, daily_run as run_daily, kpis_stage, outcomes_frame, validate_stage
 from cadenza.plans.metrics import compute_kpis_job, metrics_paths
-from cadenza.plans.publish import publish_kpis_job, publish_metrics
+from cadenza.plans.publish import load_outcomes, publish_kpis_job, publish_metrics
 from cadenza.plans.validate import (
     output_paths,
     plan_validation,
@@ -41,7 +41,7 @@ from cadenza.schemas import (
 )
 from cadenza.session import work_root
 from cadenza.sinks.archive import archive_partition
-from cadenza.sinks.audit import SUCCESS, StageOutcome, append_status, run_stage
+from cadenza.sinks.audit import append_status, append_statuses
 from cadenza.sinks.serving import read_store, write_store
 from cadenza.sources.partitions import read_partition, read_partitioned
 from cadenza.sources.tables import read_inputs, read_table
@@ -66,21 +66,12 @@ def _clean_schema(streams: DataFrame, users: DataFrame, songs: DataFrame):
     return stamp(plan_validation(streams, users, songs).validated, RUN_DATE).schema
 
 
-def _validate_stage(spark: SparkSession, streams, users, songs, layout: RunLayout, run_date: str):
-    def body() -> StageOutcome:
-        counts = validate_and_enrich_job(streams, users, songs, layout.outputs, run_date)
-        return StageOutcome("validate_and_enrich", run_date, SUCCESS, counts["validated"],
-                            ", ".join(f"{k}={v}" for k, v in counts.items()))
-
-    return run_stage(spark, layout.audit, "validate_and_enrich", run_date, body)
-
-
 def validate_and_enrich(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Run the validation job into a fresh folder (auditing the stage); return
     the clean plays it wrote."""
     streams, users, songs = read_inputs(spark, sf_dir)
     layout = RunLayout(work_root(spark, "validate"))
-    _validate_stage(spark, streams, users, songs, layout, run_date)
+    validate_stage(spark, streams, users, songs, layout, run_date)
     return read_partition(spark, output_paths(layout.outputs)["validated"], "processed_date", run_date,
                           _clean_schema(streams, users, songs))
 
@@ -179,10 +170,8 @@ def compute_kpis(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) ->
     return the genre metrics written."""
     streams, users, songs = read_inputs(spark, sf_dir)
     layout = RunLayout(work_root(spark, "kpis"))
-    _validate_stage(spark, streams, users, songs, layout, run_date)
-    run_stage(spark, layout.audit, "compute_kpis", run_date,
-              lambda: compute_kpis_job(spark, output_paths(layout.outputs)["validated"], layout.metrics,
-                                       run_date))
+    validate_stage(spark, streams, users, songs, layout, run_date)
+    kpis_stage(spark, layout, run_date)
     return read_partition(spark, metrics_paths(layout.metrics)["daily_genre_metrics"],
                           "metric_date", run_date, GENRE_METRICS) \
         .select(*GENRE_METRICS.names)
@@ -282,8 +271,10 @@ def serving_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_status(spark: SparkSession, sf_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Per KPI date: items to load, rows failing, and the load status."""
-    return serving.load_outcomes(read_table(spark, sf_dir, "pending_genre_metrics"), run_date)
+    """Per KPI date: items to load, rows failing, and the load status, which the audit gets too."""
+    planned = serving.load_outcomes(read_table(spark, sf_dir, "pending_genre_metrics"), run_date).checkpoint()
+    append_statuses(spark, RunLayout(work_root(spark, "load-status")).audit, load_outcomes(planned))
+    return planned
 
 
 def _seeded_store(spark: SparkSession, sf_dir: str, label: str) -> RunLayout:
@@ -306,7 +297,7 @@ def publish_event_day_kpis(spark: SparkSession, sf_dir: str,
                            loaded_at: dt.datetime | None = None) -> DataFrame:
     """Compute event-day genre KPIs from the plays and upsert them; return the table."""
     layout = _seeded_store(spark, sf_dir, "publish-event-days")
-    outcome = publish_metrics(event_day_genre_metrics(spark, sf_dir), layout.serving,
+    outcome = publish_metrics(event_day_genre_metrics(spark, sf_dir).checkpoint(), layout.serving,
                               layout.staging, RUN_DATE, loaded_at)
     append_status(spark, layout.audit, outcome)
     return read_store(spark, layout.serving)

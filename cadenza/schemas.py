@@ -84,6 +84,19 @@ JOB_STATUS = T.StructType([
 # The audit table written by the jobs: the status log plus a row count.
 AUDIT = T.StructType(JOB_STATUS.fields + [T.StructField("row_count", T.LongType())])
 
+# One record per batch of streaming ingest.
+BATCH_AUDIT = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("source_files", T.ArrayType(T.StringType())),
+    T.StructField("status", T.StringType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("rows_read", T.LongType()),
+    T.StructField("new_plays", T.LongType()),
+    T.StructField("repeats", T.LongType()),
+    T.StructField("rejected", T.LongType()),
+    T.StructField("written_at", T.TimestampType()),
+])
+
 GENRE_METRICS = T.StructType([
     T.StructField("metric_date", T.DateType()),
     T.StructField("track_genre", T.StringType()),

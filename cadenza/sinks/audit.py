@@ -50,16 +50,21 @@ def read_audit(spark: SparkSession, audit_root: str) -> DataFrame:
     return spark.read.schema(AUDIT).parquet(audit_root)
 
 
+def record_failure(spark: SparkSession, audit_root: str, job_name: str, run_date: str, error: Exception) -> None:
+    """Append FAILED with the error's text; if that fails too, log it."""
+    try:
+        append_status(spark, audit_root, StageOutcome(job_name, run_date, FAILED, 0, str(error)))
+    except Exception:
+        log.exception("could not record FAILED for %s %s", job_name, run_date)
+
+
 def run_stage(spark: SparkSession, audit_root: str, job_name: str, run_date: str,
               body: Callable[[], StageOutcome]) -> StageOutcome:
     """Run one stage and append its outcome; on error append FAILED and re-raise."""
     try:
         outcome = body()
     except Exception as error:
-        try:
-            append_status(spark, audit_root, StageOutcome(job_name, run_date, FAILED, 0, str(error)))
-        except Exception:
-            log.exception("could not record FAILED for %s %s", job_name, run_date)
+        record_failure(spark, audit_root, job_name, run_date, error)
         raise
     append_status(spark, audit_root, outcome)
     return outcome

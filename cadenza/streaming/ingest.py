@@ -25,6 +25,9 @@ gives exact results instead.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +36,26 @@ from pyspark.sql import types as T
 
 from cadenza.functions import utc_date
 from cadenza.operators import kpis, quality
+from cadenza.operators.audience import trailing_listeners
 from cadenza.operators.enrich import label_plays
 from cadenza.plans.publish import publish_metrics
-from cadenza.schemas import GENRE_METRICS, PLAY_KEY, PLAY_ORDER, SONGS, STREAMS, USERS
+from cadenza.schemas import BATCH_AUDIT, GENRE_METRICS, PLAY_KEY, PLAY_ORDER, SONGS, STREAMS, USERS
+from cadenza.sinks.audit import FAILED, SUCCESS, run_stage
 from cadenza.sinks.partitioned import replace_partitions, write_partitions
 from cadenza.sources.partitions import read_partitions
-from cadenza.streaming.store import SCHEMAS, StreamLayout, read_stored, song_plays
+from cadenza.streaming.store import SCHEMAS, StreamLayout, batch_files, read_stored, summaries
+
+
+log = logging.getLogger(__name__)
+
+
+class BatchCounts(NamedTuple):
+    """Rows of one batch: all, new validated plays, repeats of plays already delivered, and all others."""
+
+    rows_read: int
+    new_plays: int
+    repeats: int
+    rejected: int
 
 
 def play_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None,
@@ -55,9 +72,10 @@ def listening_days(plays: DataFrame) -> list[dt.date | None]:
     return [r[0] for r in plays.select(utc_date("listen_time").alias("d")).distinct().collect()]
 
 
-def distinct_deliveries(plays: DataFrame) -> DataFrame:
+def distinct_deliveries(plays: DataFrame, copies_column: str | None = None) -> DataFrame:
     """The first copy of each play on each landing day that delivered it."""
-    return quality.dedup_by_key(plays.select(*STREAMS.names), (*PLAY_KEY, "year", "month", "day"), PLAY_ORDER)
+    return quality.dedup_by_key(plays.select(*STREAMS.names), (*PLAY_KEY, "year", "month", "day"), PLAY_ORDER,
+                                copies_column=copies_column)
 
 
 def placed(plays: DataFrame, batch_id: int) -> DataFrame:
@@ -79,17 +97,17 @@ def split_settled(outcome: DataFrame) -> dict[str, DataFrame]:
 
 def process_batch(batch: DataFrame, batch_id: int, songs: DataFrame, users: DataFrame,
                   layout: StreamLayout, refresh_kpis: bool = False,
-                  loaded_at: dt.datetime | None = None) -> None:
+                  loaded_at: dt.datetime | None = None) -> BatchCounts:
     """Validate one micro-batch of plays; see the module notes for the steps.
 
-    ``songs`` and ``users`` are the clean dimensions.
+    ``songs`` and ``users`` are the clean dimensions. Returns what became of the rows.
     """
     spark = batch.sparkSession
-    delivered = placed(distinct_deliveries(batch), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+    delivered = placed(distinct_deliveries(batch, "_copies"), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored = (read_stored(spark, layout, "deliveries", listening_days(delivered))
                   .where(F.col("batch_id") < batch_id).select(*PLAY_KEY).distinct())
-        deduped = quality.dedup_plays(delivered)
+        deduped = quality.dedup_plays(delivered.drop("_copies"))
         conditions = [deduped[c].eqNullSafe(stored[c]) for c in PLAY_KEY]
         fresh = deduped.join(stored, conditions, "left_anti")
         # Label once; the clean plays and the quarantine are two filters of it.
@@ -98,16 +116,42 @@ def process_batch(batch: DataFrame, batch_id: int, songs: DataFrame, users: Data
             # All tables are partitioned by listening day first, so the refresh and the
             # key lookup of later batches prune to the days they need.
             parts = split_settled(outcome)
-            _, changed = write_partitions(parts["validated"], layout.validated, ["event_date", "batch_id"])
-            write_partitions(song_plays(parts["validated"]), layout.song_plays, ["event_date", "batch_id"])
-            write_partitions(parts["quarantine"], layout.quarantine, ["event_date", "batch_id"])
-            write_partitions(delivered, layout.deliveries, ["event_date", "batch_id"])
+            # Counted on stored rows after their last shuffle, so a repeated task counts nothing twice.
+            fates = outcome.agg(F.count("*").alias("fresh"), F.count_if(F.col("reason") == "valid").alias("valid"))
+            read, fresh_plays, valid = delivered.agg(F.coalesce(F.sum("_copies"), F.lit(0))).crossJoin(fates).first()
+            parts |= summaries(parts["validated"])
+            # The writes are small and wait mostly for each other's start, so they run side by side.
+            with ThreadPoolExecutor(len(parts)) as pool:
+                written = dict(zip(parts, pool.map(
+                    lambda name: write_partitions(parts[name], layout.added(name), ["event_date", "batch_id"]), parts)))
+            write_partitions(delivered.drop("_copies"), layout.deliveries, ["event_date", "batch_id"])
+            changed = written["validated"][1]
         finally:
             outcome.unpersist()
     finally:
         delivered.unpersist()
     if refresh_kpis and changed:
         refresh_days(spark, layout, sorted(map(dt.date.fromisoformat, changed)), loaded_at)
+    return BatchCounts(read, valid, read - fresh_plays, fresh_plays - valid)
+
+
+def record_batch(spark: SparkSession, layout: StreamLayout, batch_id: int, files: list[str], counts: BatchCounts | None,
+                 error: BaseException | None = None) -> None:
+    """Write the audit record of one batch, in the place of an earlier attempt's.
+
+    A record that cannot be written is logged and never hides the batch's own error.
+    """
+    row = (batch_id, files, SUCCESS if error is None else FAILED, None if error is None else str(error),
+           *(counts or (None,) * len(BatchCounts._fields)), dt.datetime.now(dt.timezone.utc))
+    try:
+        write_partitions(spark.createDataFrame([row], BATCH_AUDIT).coalesce(1), layout.batches, "batch_id")
+    except Exception:
+        log.exception("could not record batch %s", batch_id)
+
+
+def stored_audience(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """Distinct listeners of the last 1, 7 and 28 days up to each day, without reading any play."""
+    return trailing_listeners(read_stored(spark, layout, "listener_days").select("event_date", "track_genre", "user_id").distinct())
 
 
 def refresh_days(spark: SparkSession, layout: StreamLayout, days: list[dt.date],
@@ -127,7 +171,8 @@ def refresh_days(spark: SparkSession, layout: StreamLayout, days: list[dt.date],
               .groupBy(F.col("event_date").alias("metric_date"), "track_genre", "track_id", "track_name").agg(F.sum("plays").alias("song_plays")))
     replace_partitions(kpis.rankings(counts), layout.rankings, "metric_date", days, cluster=True)
     touched = read_partitions(spark, layout.kpis, "metric_date", days, GENRE_METRICS)
-    publish_metrics(touched, layout.serving, layout.staging, max(days), loaded_at, whole_dates=days)
+    run_stage(spark, layout.audit, "publish_kpis", str(max(days)), lambda: publish_metrics(
+        touched, layout.serving, layout.staging, max(days), loaded_at, whole_dates=days))
 
 
 def start_ingest(spark: SparkSession, plays_stream: DataFrame, songs: DataFrame, users: DataFrame,
@@ -143,7 +188,13 @@ def start_ingest(spark: SparkSession, plays_stream: DataFrame, songs: DataFrame,
     clean_songs, clean_users = stored_dimensions(spark, layout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, clean_songs, clean_users, layout, refresh_kpis)
+        files = batch_files(spark, layout, batch_id)
+        try:
+            counts = process_batch(batch, batch_id, clean_songs, clean_users, layout, refresh_kpis)
+        except Exception as error:
+            record_batch(spark, layout, batch_id, files, None, error)
+            raise
+        record_batch(spark, layout, batch_id, files, counts)
 
     writer = (plays_stream.writeStream.foreachBatch(handle)
               .option("checkpointLocation", layout.checkpoint))
