@@ -27,6 +27,10 @@ PIECE = re.compile(r"\s*\S+|\s+\Z")
 #: ASCII punctuation after a letter or digit starts a new piece in every supported split rule.
 PUNCTUATION = re.compile(r"(?<=[^\W_])(?=[!-/:-@\[-`{-~])")
 
+#: Texts with these are encoded whole. Lower-casing turns the dotted capital I into a letter and a
+#: mark, which belongs to the punctuation after it. Python alone takes the separators for white space.
+UNDIVIDED = re.compile("[\u0130\x1c-\x1f]")
+
 
 class PieceEncoder(dict):
     """Ids of the pieces of a text, as little-endian 32-bit integers, by the text after a space."""
@@ -69,6 +73,8 @@ class PieceEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, four bytes each."""
+        if UNDIVIDED.search(text):
+            return self.library_ids(text)
         first, *words = text.split(" ")
         try:
             if not first or first[-1].isspace():
