@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         result = [o.__dict__ for o in daily_run(spark, streams, users, songs, layout, run_date)]
     elif args.stage == "validate":
         streams, users, songs = read_inputs(spark, args.inputs)
-        result = validate_stage(spark, streams, users, songs, layout, run_date).__dict__
+        result = validate_stage(spark, streams, users, songs, layout, run_date).counts
     elif args.stage == "kpis":
         result = kpis_stage(spark, layout, run_date).__dict__
     else:

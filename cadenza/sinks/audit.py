@@ -32,6 +32,7 @@ class StageOutcome:
     status: str
     row_count: int
     message: str = ""
+    counts: dict[str, int] | None = None
 
 
 def append_status(spark: SparkSession, audit_root: str, outcome: StageOutcome) -> None:
