@@ -9,18 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.session import work_root
 from cadenza.sources import fs
 
 Keep = Callable[[DataFrame], DataFrame]
-ORDERS = 3
-#: Buckets up to this size are compared member by member where leaders leave them divided.
-SMALL = 64
-#: How often larger buckets that stay divided get new leaders before all their links are searched for.
-ROUNDS = 2
+#: Buckets up to this size compare their members directly where leaders leave them divided.
+SMALL = 8
+#: Members of a key that one part of a join holds.
+PART = 1024
 
 
 def keeper(spark: SparkSession, folder: str) -> Keep:
@@ -39,56 +38,68 @@ def keeper(spark: SparkSession, folder: str) -> Keep:
     return keep
 
 
-def leader_pairs(members: DataFrame, keep: Keep, seed: int = 0) -> DataFrame:
+def leader_pairs(members: DataFrame, keep: Keep) -> DataFrame:
     """Pair every member of a bucket with the bucket's leader: ``a`` leads, ``b`` follows.
 
-    ``members`` is a stored table of ``bucket`` and ``node`` (longs). Pairs grow with the
-    members, not with their square. Leaders are the lowest nodes under one of a few
-    random orders, picked by the bucket: similar nodes share many buckets, so they meet
-    under several leaders, while a large group still yields few distinct pairs.
+    ``members`` is a stored table of ``bucket``, its ``size`` and ``node``. The leader is the
+    member that shares its buckets with most others. It lies in the middle of its family,
+    so it is similar to most of it and leads most of the family's buckets. Pairs grow with
+    the members, not with their square.
     """
-    order = F.xxhash64("node", F.pmod(F.col("bucket"), F.lit(ORDERS)) + seed * ORDERS)
-    leaders = keep(members.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node")).alias("lead"))
+    met = members.select("bucket", "node", F.sum("size").over(Window.partitionBy("node")).alias("met"))
+    leaders = keep(met.groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("lead"))
                    .select("bucket", F.col("lead.node").alias("a")))
     return (members.join(leaders, "bucket").where(F.col("a") != F.col("node"))
             .select("a", F.col("node").alias("b")).distinct())
 
 
 def rare_keys(items: DataFrame, threshold: float) -> DataFrame:
-    """Keys under which linked nodes meet: columns ``bucket`` (an item) and ``node``.
-
-    ``items`` holds each ``node``'s distinct items and their ``weight``. Two nodes whose
-    Jaccard similarity, weighted or plain, reaches ``threshold`` share at least that part
-    of each one's weight. So their rarest common item has that much after it in either's
-    order from rare to common, and only such items are keys. Nodes made up of rare items
-    thus meet nobody, however common the rest of them is.
+    """Keys under which linked nodes meet: ``bucket`` (an item), ``node`` and what may be shared from there on.
+
+    ``items`` holds each ``node``'s distinct items, their ``weight``, and the node's
+    ``all_weight`` and ``all_n``. Take the rarest item that two linked nodes have in
+    common: all they share comes from there on in either's order from rare to common. So
+    an item is a key only if at least ``threshold`` of its node's weight, or of its items,
+    is left there (``weight``, ``n``). Nodes made up of rare items meet nobody, however
+    common the rest of them is.
     """
-    spread = items.groupBy("item").agg(F.count("*").alias("spread"))
+    spread = items.groupBy("item").agg(F.count("*").alias("spread")).where("spread > 1")
     onward = Window.partitionBy("node").orderBy(F.desc("spread"), "item").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("node")
     least = threshold - 1e-6
     return (items.join(spread, "item")
-            .select("node", "item", "spread", F.sum("weight").over(onward).alias("weight"), F.count("*").over(onward).alias("n"),
-                    F.sum("weight").over(whole).alias("all_weight"), F.count("*").over(whole).alias("all_n"))
-            .where((F.col("spread") > 1) & ((F.col("weight") >= least * F.col("all_weight")) | (F.col("n") >= least * F.col("all_n"))))
-            .select(F.col("item").alias("bucket"), "node"))
+            .select("node", "item", "all_weight", "all_n", F.sum("weight").over(onward).alias("weight"), F.count("*").over(onward).alias("n"))
+            .where((F.col("weight") >= least * F.col("all_weight")) | (F.col("n") >= least * F.col("all_n")))
+            .withColumnRenamed("item", "bucket"))
 
 
 def _divided(members: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
     """Members of the buckets that hold several groups, with their ``root`` and the bucket's ``size``."""
-    labelled = keep(members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
+    labelled = keep(members.drop("size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     divided = keep(labelled.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
                    .where("low < high").select("bucket", "size"))
     return keep(labelled.join(divided, "bucket"))
 
 
-def _across(members: DataFrame) -> DataFrame:
-    """All pairs of a bucket's members from different groups; large buckets are dealt out in parts."""
-    parts = F.ceil(F.col("size") / SMALL).cast("int")
-    left = members.select("bucket", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"), F.col("node").alias("a"), F.col("root").alias("root_a"))
-    right = members.select("bucket", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("node").alias("b"), F.col("root").alias("root_b"))
-    return (left.join(right, ["bucket", "part"])
-            .where((F.col("root_a") != F.col("root_b")) & (F.col("a") < F.col("b"))).select("a", "b").distinct())
+def _across(members: DataFrame, possible: Column | None = None) -> DataFrame:
+    """Pairs of a bucket's members from different groups; large buckets are dealt out in parts.
+
+    ``possible`` is a condition on the members' other columns, as those of ``l`` and ``r``.
+    """
+    parts = F.ceil(F.col("size") / PART).cast("int")
+    left = members.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).alias("l")
+    right = members.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("r")
+    meet = ((F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.part") == F.col("r.part"))
+            & (F.col("l.root") != F.col("r.root")) & (F.col("l.node") < F.col("r.node")))
+    return (left.join(right, meet if possible is None else meet & possible)
+            .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct())
+
+
+def _may_link(threshold: float) -> Column:
+    """Whether what two nodes can share from a common key on suffices for a link."""
+    def enough(rest: str, whole: str) -> Column:
+        shared = F.least(f"l.{rest}", f"r.{rest}")
+        return shared >= (threshold - 1e-6) * (F.col(f"l.{whole}") + F.col(f"r.{whole}") - shared)
+    return enough("weight", "all_weight") | enough("n", "all_n")
 
 
 def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], store: Callable[[DataFrame], None],
@@ -98,43 +109,31 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     ``store`` first gets the nodes that share a bucket, to lay their contents aside.
     ``verify`` takes pairs (``a``, ``b``) and returns those that are links: similar by
     ``threshold`` over the items that ``contents`` lists for given nodes (``node``,
-    ``item``, ``weight``). Leaders are compared with their buckets first, which settles
-    most. Buckets whose members still belong to different groups are looked at again:
-    small ones compare all members of different groups. Larger ones get new leaders
-    ``ROUNDS`` times; then their members are compared wherever they share a rare item,
-    which misses no link.
+    ``item``, ``weight``, and the node's ``all_weight`` and ``all_n``). Leaders are
+    compared with their buckets first, which settles most. In buckets whose members still
+    belong to different groups, every possible link between these is looked at: directly
+    in buckets of up to ``SMALL`` members, by rare common items in larger ones.
     """
     spark = members.sparkSession
     folder = work_root(spark, "linked-groups")
     keep = keeper(spark, folder)
-    shared = keep(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                  .where("low < high").select("bucket"))
-    members = keep(members.join(shared, "bucket").select("bucket", "node").distinct())
+    shared = keep(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size"))
+                  .where("low < high").select("bucket", "size"))
+    members = keep(members.join(shared, "bucket").select("bucket", "size", "node").distinct())
     store(members.select("node").distinct())
     seen = keep(leader_pairs(members, keep))
     links = keep(verify(seen))
-    for seed in range(1, ROUNDS + 2):
-        roots = _components(links, keep)
-        divided = _divided(members, roots, keep)
-        small, large = divided.where(F.col("size") <= SMALL), divided.where(F.col("size") > SMALL)
-        more = not large.isEmpty()
-        if not more:
-            pairs = seen.limit(0)
-        elif seed <= ROUNDS:
-            pairs = leader_pairs(large.select("bucket", "node"), keep, seed)
-        else:
-            keys = rare_keys(contents(large.select("node").distinct()), threshold)
-            pairs = _across(_divided(keys, roots, keep))
-        if seed == 1:
-            pairs = pairs.union(_across(small)).distinct()
-        pairs = keep(pairs.join(seen, ["a", "b"], "left_anti")
-                     .join(seen.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
-        found = keep(verify(pairs))
-        # Known groups stand for their links from here on.
-        links = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found)
-        seen = seen.union(pairs)
-        if not more:
-            break
+    roots = _components(links, keep)
+    divided = _divided(members, roots, keep)
+    pairs = _across(divided.where(F.col("size") <= SMALL))
+    large = keep(divided.where(F.col("size") > SMALL).select("node").distinct())
+    if not large.isEmpty():
+        keys = _divided(rare_keys(contents(large), threshold), roots, keep)
+        pairs = pairs.union(_across(keys, _may_link(threshold))).distinct()
+    either = seen.union(seen.select("b", "a"))
+    found = verify(keep(pairs.join(either, ["a", "b"], "left_anti")))
+    # Known groups stand for their links from here on.
+    links = keep(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found))
     roots = _components(links, keep).checkpoint()
     fs.delete_tree(spark, folder)
     return roots

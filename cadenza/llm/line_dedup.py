@@ -65,18 +65,14 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 20,
     checkpoint_dir(spark)
     lines = _lines(docs, id_col, text_col)
     place = F.struct("id", "text_hash", "pos")
-    signed = (lines.withColumn("buckets", F.when(F.length("line") >= min_chars, band_keys(F.col("line")))).groupBy("node")
-              .agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")).checkpoint())
-    firsts = signed.drop("buckets")
-    members = signed.select(F.explode("buckets").alias("bucket"), "node")
+    firsts = lines.groupBy("node").agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.first("line").alias("line")).checkpoint()
+    members = (firsts.where(F.length("line") >= min_chars)
+               .select("node", F.explode(band_keys(F.col("line"))).alias("bucket")).checkpoint())
     stored = work_root(spark, "compared-lines")
 
     def store(nodes: DataFrame) -> None:
-        """Keep the shingles of the lines that share a bucket, one copy each."""
-        chosen = firsts.join(nodes, "node").select("node", "place.*")
-        keys = [F.col(f"l.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("id", "text_hash", "pos")]
-        (lines.alias("l").join(chosen.alias("c").hint("shuffle_hash"), keys[0] & keys[1] & keys[2], "left_semi")
-         .select("node", shingle_set(F.col("line")).alias("shingles")).write.parquet(stored))
+        """Keep the shingles of the lines that share a bucket."""
+        firsts.join(nodes, "node").select("node", shingle_set(F.col("line")).alias("shingles")).write.parquet(stored)
 
     def verify(pairs: DataFrame) -> DataFrame:
         table = spark.read.schema("node long, shingles array<long>").parquet(stored)
@@ -87,7 +83,9 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 20,
 
     def contents(chosen: DataFrame) -> DataFrame:
         table = spark.read.schema("node long, shingles array<long>").parquet(stored)
-        return table.join(chosen, "node").select("node", F.explode("shingles").alias("item"), F.lit(1.0).alias("weight"))
+        size = F.size("shingles")
+        return table.join(chosen, "node").select("node", F.explode("shingles").alias("item"), F.lit(1.0).alias("weight"),
+                                                 size.cast("double").alias("all_weight"), size.cast("long").alias("all_n"))
 
     roots = linked_groups(members, verify, store, contents, threshold)
     fs.delete_tree(spark, stored)
