@@ -1,8 +1,9 @@
 """Remove lines that repeat, exactly or nearly, across a whole corpus.
 
 A line is a set of character shingles: the 12 characters from each word's start on
-(from each character on in scripts without spaces and in words over 12 characters, such
-as addresses and rows of values, so that every character counts). MinHash values of the sets,
+(from each character on in words over 12 characters, such as addresses and rows of
+values, so that every character counts). Scripts without spaces take five characters
+from each one on. MinHash values of the sets,
 two to a band, bring similar lines together; their exact Jaccard similarity decides,
 and one line of each connected group stays. Only DataFrame functions are used.
 """
@@ -20,7 +21,7 @@ from cadenza.sources import fs
 
 #: Thai, Lao, Khmer, Chinese and Japanese characters, which words are not spaced in.
 UNSPACED = r"\u0E00-\u0EFF\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
-SHINGLE = rf"(?=(\S.{{0,11}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,12}}+(?![^\s{UNSPACED}])|[^\s{UNSPACED}])"
+SHINGLE = rf"(?=([{UNSPACED}].{{0,4}}|\S.{{0,11}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,12}}+(?![^\s{UNSPACED}])|[^\s{UNSPACED}])"
 BANDS, ROWS = 6, 2
 
 
@@ -52,22 +53,20 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line")))
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 20, id_col: str = "doc_id",
+def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Positions (from 0) of the lines to remove: id, ``text_hash`` and ``removed``.
 
     Lists only rows that lose a line. Of each group of similar lines the one in the row
-    with the smallest id stays, at its first position. Lines under ``min_chars``
-    characters match only their exact copies; blank lines stay. Rows equal in id and
-    text are treated as one; null texts have no lines; null ids sort first.
+    with the smallest id stays, at its first position. Blank lines stay. Rows equal in id
+    and text are treated as one; null texts have no lines; null ids sort first.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     lines = _lines(docs, id_col, text_col)
     place = F.struct("id", "text_hash", "pos")
     firsts = lines.groupBy("node").agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.first("line").alias("line")).checkpoint()
-    members = (firsts.where(F.length("line") >= min_chars)
-               .select("node", F.explode(band_keys(F.col("line"))).alias("bucket")).checkpoint())
+    members = firsts.select("node", F.explode(band_keys(F.col("line"))).alias("bucket")).checkpoint()
     stored = work_root(spark, "compared-lines")
 
     def store(nodes: DataFrame) -> None:

@@ -96,7 +96,9 @@ def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.size(F.split(text, "\n")).alias("n_lines"))
-    return (rows.join(repeated_lines(docs), ["doc_id", "text_hash"], "left")
+    removed = repeated_lines(docs).withColumnRenamed("doc_id", "id").withColumnRenamed("text_hash", "hash")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    return (rows.join(removed, same, "left")
             .select("doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines")))
 
 
