@@ -32,7 +32,7 @@ def keeper(spark: SparkSession, folder: str) -> Keep:
 
     def keep(rows: DataFrame) -> DataFrame:
         path = f"{folder}/{next(number)}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
         return spark.read.schema(rows.schema).parquet(path)
 
     return keep

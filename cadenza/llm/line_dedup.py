@@ -15,25 +15,34 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.components import linked_groups
+from cadenza.llm.components import keeper, linked_groups
 from cadenza.session import checkpoint_dir, work_root
 from cadenza.sources import fs
 
 #: Thai, Lao, Khmer, Chinese and Japanese characters, which words are not spaced in.
 UNSPACED = r"\u0E00-\u0EFF\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
-SHINGLE = rf"(?=([{UNSPACED}].{{0,4}}|\S.{{0,11}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,12}}+(?![^\s{UNSPACED}])|[^\s{UNSPACED}])"
+SHINGLE = r"(?=(\S.{0,11}))(?:\S{1,12}+(?!\S)|\S)"
+#: The same for lines that hold unspaced characters; ten times slower, so other lines are kept from it.
+MIXED_SHINGLE = rf"(?=([{UNSPACED}].{{0,4}}|\S.{{0,11}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,12}}+(?![^\s{UNSPACED}])|[^\s{UNSPACED}])"
 BANDS, ROWS = 6, 2
 
 
+def _hashes(line: Column) -> Column:
+    """The 64-bit hashes of a line's shingles."""
+    def found(pattern: str) -> Column:
+        return F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
+    shingles = F.when(line.rlike(r"[\u0E00-\uFAFF]"), found(MIXED_SHINGLE)).otherwise(found(SHINGLE))
+    return F.transform(shingles, lambda s: F.xxhash64(s))
+
+
 def shingle_set(line: Column) -> Column:
-    """The 64-bit hashes of a line's distinct shingles."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s)))
+    """The hashes of a line's distinct shingles."""
+    return F.array_distinct(_hashes(line))
 
 
 def band_keys(line: Column) -> Column:
     """One key per band. XOR with a constant reorders the hashes, so each minimum is a MinHash."""
     orders = random.Random(11)
-    hashes = F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))
 
     def keys(hashes: Column) -> Column:
         def lowest() -> Column:
@@ -42,7 +51,7 @@ def band_keys(line: Column) -> Column:
         return F.array(*[F.xxhash64(F.lit(band), *[lowest() for _ in range(ROWS)]) for band in range(BANDS)])
 
     # The array of one element binds the hashes, which are then computed once.
-    return F.element_at(F.transform(F.array(hashes), keys), 1)
+    return F.element_at(F.transform(F.array(_hashes(line)), keys), 1)
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -65,9 +74,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_i
     checkpoint_dir(spark)
     lines = _lines(docs, id_col, text_col)
     place = F.struct("id", "text_hash", "pos")
-    firsts = lines.groupBy("node").agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.first("line").alias("line")).checkpoint()
-    members = firsts.select("node", F.explode(band_keys(F.col("line"))).alias("bucket")).checkpoint()
-    stored = work_root(spark, "compared-lines")
+    folder = work_root(spark, "repeated-lines")
+    keep = keeper(spark, folder)
+    # Equal lines are signed once. Parquet takes far less room here than a checkpoint.
+    firsts = keep(lines.groupBy("node").agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.first("line").alias("line"))
+                  .withColumn("buckets", band_keys(F.col("line"))))
+    members = firsts.select("node", F.explode("buckets").alias("bucket"))
+    stored = f"{folder}/compared"
 
     def store(nodes: DataFrame) -> None:
         """Keep the shingles of the lines that share a bucket."""
@@ -87,11 +100,11 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_i
                                                  size.cast("double").alias("all_weight"), size.cast("long").alias("all_n"))
 
     roots = linked_groups(members, verify, store, contents, threshold)
-    fs.delete_tree(spark, stored)
-    rooted = firsts.join(roots, "node", "left").select("node", "place", "copies", F.coalesce("root", "node").alias("root")).checkpoint()
+    rooted = keep(firsts.join(roots, "node", "left").select("node", "place", "copies", F.coalesce("root", "node").alias("root")))
     groups = (rooted.groupBy("root").agg(F.min("place").alias("kept"), F.sum("copies").alias("size"))
               .where("size > 1").select("root", "kept").checkpoint())
     repeated = rooted.join(groups, "root").select("node", "kept").checkpoint()
+    fs.delete_tree(spark, folder)
     return (lines.select("node", "id", "text_hash", "pos").join(repeated, "node")
             .where(~place.eqNullSafe(F.col("kept"))).groupBy("id", "text_hash")
             .agg(F.array_sort(F.collect_set("pos")).alias("removed")).withColumnRenamed("id", id_col))
