@@ -83,8 +83,11 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_i
     stored = f"{folder}/compared"
 
     def store(nodes: DataFrame) -> None:
-        """Keep the shingles of the lines that share a bucket."""
-        firsts.join(nodes, "node").select("node", shingle_set(F.col("line")).alias("shingles")).write.parquet(stored)
+        """Keep the shingles of the lines that share a bucket.
+
+        The nodes are stored first: Spark then knows their size, and moves them instead of the lines if they are few.
+        """
+        firsts.join(keep(nodes), "node").select("node", shingle_set(F.col("line")).alias("shingles")).write.parquet(stored)
 
     def verify(pairs: DataFrame) -> DataFrame:
         table = spark.read.schema("node long, shingles array<long>").parquet(stored)
