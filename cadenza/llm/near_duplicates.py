@@ -2,8 +2,9 @@
 
 A document is a weighted set of five-word shingles: term frequency times an inverse
 document frequency. Consistent samples of two such sets agree with a probability
-equal to their weighted Jaccard similarity. Documents that agree on all samples of a
-band are compared exactly, and verified links are joined into groups.
+equal to their weighted Jaccard similarity. A second set of samples does the same with
+equal weights. Documents that agree on all samples of a band are compared exactly, and
+verified links are joined into groups.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ BANDS, ROWS = 12, 3
 KEY_BITS = 44
 DRAWS = 18
 FREQUENCY_BITS = 22
-#: Share of documents from which a shingle loses weight, and the least weight.
-COMMON, LEAST_WEIGHT = 0.01, 0.8
+#: Document counts that travel together.
+BLOCK = 1 << 12
+#: What a shingle of every document still weighs, as samples need weights above 0.
+LEAST_WEIGHT = 1e-3
 
 
 @lru_cache(maxsize=1)
@@ -54,20 +57,16 @@ class Shingles:
         return self.keys & np.uint64((1 << KEY_BITS) - 1)
 
 
-def shingles(group: TextGroup, idf: dict[int, float]) -> Shingles:
+def shingles(group: TextGroup, idf: np.ndarray | None = None) -> Shingles:
+    """The texts' shingles, weighing their term frequency times ``idf`` if given."""
     start, hashes = group.windows(SHINGLE)
     keys = (group.word_text[start].astype(np.uint64) << np.uint64(KEY_BITS)) | (hashes >> np.uint64(64 - KEY_BITS))
     keys.sort()
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
     weights = np.diff(np.append(first, len(keys))).astype(float)
     keys = keys[first]
-    if idf:
-        cells = frequency_cell(keys)
-        common = np.fromiter(idf, np.int64, len(idf))
-        common.sort()
-        at = np.minimum(np.searchsorted(common, cells), len(common) - 1)
-        for i in np.flatnonzero(common[at] == cells):
-            weights[i] *= idf[int(cells[i])]
+    if idf is not None:
+        weights *= idf[frequency_cell(keys)]
     bounds = np.searchsorted(keys, np.arange(len(group.texts) + 1, dtype=np.uint64) << np.uint64(KEY_BITS))
     return Shingles(keys, weights, bounds)
 
@@ -76,30 +75,36 @@ def frequency_cell(keys: np.ndarray) -> np.ndarray:
     return ((keys >> np.uint64(KEY_BITS - FREQUENCY_BITS)) & np.uint64((1 << FREQUENCY_BITS) - 1)).astype(np.int64)
 
 
-def inverse_frequencies(texts: DataFrame) -> dict[int, float]:
-    """Weights below 1 of the shingles found in at least ``COMMON`` of all documents.
+def inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """The inverse document frequency ln(N / n) of every shingle, by its hashed cell.
 
-    Every task counts its documents' shingles in a table of hashed cells and reports
-    the cells above a quarter of that share. A shingle at the share is above it in some
-    task, so none is missed, and a count is at most a quarter of the share too low. The
-    result's size depends on the share and the texts' lengths, not on their number.
+    Every task counts in how many of its documents each cell occurs, and the counts of all
+    tasks are added up. Shingles that share a cell count together, so the average cell's
+    count is taken off again. The table's size does not depend on the number of documents.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, n_texts = np.zeros(1 << FREQUENCY_BITS, np.int32), 0
         for batch in batches:
             n_texts += len(batch)
             for group in text_groups(batch["text"].to_list()):
-                np.add.at(total, frequency_cell(shingles(group, {}).keys), 1)
-        cells = np.flatnonzero(total >= max(2, COMMON / 4 * n_texts))
-        yield pd.DataFrame({"cell": np.append(cells, -1), "n": np.append(total[cells], n_texts)})
-
-    counts = texts.mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).checkpoint()
-    everything = counts.where("cell = -1").first()
-    if everything is None:
-        return {}
-    common = counts.where((F.col("cell") >= 0) & (F.col("n") >= COMMON * everything.n)).collect()
-    return {cell: LEAST_WEIGHT + (1 - LEAST_WEIGHT) * float(np.log(min(n / everything.n, 1.0)) / np.log(COMMON))
-            for cell, n in common}
+                np.add.at(total, frequency_cell(shingles(group).keys), 1)
+        blocks = total.reshape(-1, BLOCK)
+        filled = np.flatnonzero(blocks.any(axis=1))
+        yield pd.DataFrame({"block": np.append(filled, -1),
+                            "counts": [blocks[i].tobytes() for i in filled] + [np.int32(n_texts).tobytes()]})
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(counts, np.int32).astype(np.int64) for counts in parts["counts"])
+        return pd.DataFrame({"block": parts["block"].iloc[:1], "counts": [total.tobytes()]})
+
+    added = texts.mapInPandas(count, "block long, counts binary").groupBy("block").applyInPandas(add, "block long, counts binary")
+    blocks = {block: np.frombuffer(counts, np.int64) for block, counts in added.collect()}
+    n_texts = int(blocks.pop(-1, [0])[0])
+    found = np.zeros(((1 << FREQUENCY_BITS) // BLOCK, BLOCK), np.int64)
+    for block, counts in blocks.items():
+        found[block] = counts
+    found = np.maximum(found.ravel() - int(found.mean()), 1)
+    return np.maximum(np.log(max(n_texts, 1) / found), LEAST_WEIGHT).astype(np.float32)
 
 
 def band_keys(found: Shingles) -> np.ndarray:
@@ -123,7 +128,7 @@ def band_keys(found: Shingles) -> np.ndarray:
     return keys
 
 
-def similarities(left: list[str], right: list[str], idf: dict[int, float]) -> np.ndarray:
+def similarities(left: list[str], right: list[str], idf: np.ndarray) -> np.ndarray:
     """The larger of the weighted and the plain Jaccard similarity of each pair of texts."""
     out = np.zeros(len(left))
     first, size = 0, 0
@@ -158,15 +163,17 @@ def duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc
     checkpoint_dir(spark)
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("node"))
-    idf = inverse_frequencies(texts.select("text"))
+    idf = spark.sparkContext.broadcast(inverse_frequencies(texts.select("text")))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bands = np.empty(len(batch), object)
             bands[:] = [[]] * len(batch)
             for group in text_groups(batch["text"].to_list()):
-                found = shingles(group, idf)
-                for i, keys in zip(np.flatnonzero(np.diff(found.bounds)), band_keys(found).view(np.int64)):
+                found = shingles(group, idf.value)
+                plain = Shingles(found.keys, np.ones(len(found.keys)), found.bounds)
+                both = np.hstack([band_keys(found), band_keys(plain)]).view(np.int64)
+                for i, keys in zip(np.flatnonzero(np.diff(found.bounds)), both):
                     bands[group.first + i] = keys
             yield pd.DataFrame({"id": batch["id"], "node": batch["node"], "bands": bands})
 
@@ -186,7 +193,7 @@ def duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            alike = similarities(batch["left"].to_list(), batch["right"].to_list(), idf) >= threshold
+            alike = similarities(batch["left"].to_list(), batch["right"].to_list(), idf.value) >= threshold
             yield batch.loc[alike, ["a", "b"]]
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -198,7 +205,7 @@ def duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for group in text_groups(batch["text"].to_list()):
-                found = shingles(group, idf)
+                found = shingles(group, idf.value)
                 nodes = batch["node"].to_numpy()[group.first: group.first + len(group.texts)]
                 sizes = np.diff(found.bounds)
                 text = np.repeat(np.arange(len(nodes)), sizes)

@@ -251,6 +251,15 @@ def test_all_links_of_a_large_mixed_bucket_are_found(spark):
     assert len(compared) < len(sets) ** 2 / 10
 
 
+def test_rare_shingles_outweigh_common_ones(spark):
+    """An article repeated under another site's boilerplate is a near copy. All texts are made up for the test."""
+    sites = [" ".join(f"site{k}word{i}" for i in range(100)) for k in range(2)]
+    article = " ".join(f"story{i}" for i in range(300))
+    rows = [(i, f"{sites[i % 2]} page{i} of{i} this{i} site{i}") for i in range(400)] + [(400 + k, f"{sites[k]} {article}") for k in range(2)]
+    groups = {r.doc_id: r.group_id for r in duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert groups[400] == groups[401] == 400
+
+
 def test_near_duplicates_share_a_group(docs, empty):
     groups = {(r.doc_id, r.text_hash): r.group_id for r in duplicate_groups(docs).collect()}
     by_id = {k[0]: v for k, v in groups.items()}
