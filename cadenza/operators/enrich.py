@@ -30,15 +30,15 @@ def _prefix_collisions(dim: DataFrame, taken: Sequence[str], key: str, table: st
 
 
 def enrich(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """Inner-join plays to their song, then their user; unmatched plays vanish.
+    """Inner-join plays to their user and their song; unmatched plays vanish.
 
-    Output: ``user_id, track_id``, the other play columns, the song columns,
-    then the user columns.
+    Users come first: most KPIs need no column of theirs, so that the shuffle between
+    the joins carries the plays alone. Output: ``user_id, track_id``, the other play
+    columns, the song columns, then the user columns.
     """
     songs = _prefix_collisions(songs, plays.columns, "track_id", "song")
-    with_song = plays.join(songs, "track_id", "inner")
-    users = _prefix_collisions(users, with_song.columns, "user_id", "user")
-    joined = with_song.join(users, "user_id", "inner")
+    users = _prefix_collisions(users, [*plays.columns, *songs.columns], "user_id", "user")
+    joined = plays.join(users, "user_id", "inner").join(songs, "track_id", "inner")
     play_rest = [c for c in plays.columns if c not in ("user_id", "track_id")]
     song_rest = [c for c in songs.columns if c != "track_id"]
     user_rest = [c for c in users.columns if c != "user_id"]

@@ -3,6 +3,8 @@ top-k limits run before the shuffle, and the genre KPIs scan the plays once."""
 
 from __future__ import annotations
 
+import re
+
 from cadenza.operators import kpis
 from cadenza.plans.validate import plan_validation
 from cadenza.sources.partitions import read_partition
@@ -48,3 +50,10 @@ def test_null_filters_reach_the_scan(spark, sf0001):
     plan = _plan(plan_validation(streams, users, songs).validated)
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(track_id), IsNotNull(listen_time)" in plan \
         or "IsNotNull(listen_time)" in plan
+
+
+def test_songs_join_last(spark, sf0001):
+    """The shuffle between the joins then carries no song column."""
+    streams, users, songs = read_inputs(spark, sf0001)
+    joins = re.findall(r"Join \[(\w+)#", _plan(plan_validation(streams, users, songs).validated))
+    assert joins[:2] == ["track_id", "user_id"]
