@@ -4,8 +4,9 @@ top-k limits run before the shuffle, and the genre KPIs scan the plays once."""
 from __future__ import annotations
 
 import re
+import time
 
-from cadenza.operators import kpis
+from cadenza.operators import kpis, quality
 from cadenza.plans.validate import plan_validation
 from cadenza.sources.partitions import read_partition
 from cadenza.sources.tables import read_inputs
@@ -57,3 +58,20 @@ def test_songs_join_last(spark, sf0001):
     streams, users, songs = read_inputs(spark, sf0001)
     joins = re.findall(r"Join \[(\w+)#", _plan(plan_validation(streams, users, songs).validated))
     assert joins[:2] == ["track_id", "user_id"]
+
+
+def test_shuffle_files_go_with_their_query(spark, sf0001, scratch):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        files = disk.getAllFiles()
+        return {n for n in (files.apply(i).getName() for i in range(files.size())) if n.startswith("shuffle_")}
+
+    before = shuffle_files()
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false")
+    streams = read_inputs(spark, sf0001)[0]
+    quality.dedup_plays(streams).write.parquet(f"{scratch}/plays")
+    until = time.time() + 10
+    while shuffle_files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
