@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from cadenza.operators.quality import require_columns
 from cadenza.schemas import PLAY_REQUIRED, SONG_REQUIRED, USER_REQUIRED
-from cadenza.session import remove_ended_shuffles
+from cadenza.session import fit_shuffles, remove_ended_shuffles
+from cadenza.sources import fs
 
 
 def table_path(root: str, name: str) -> str:
@@ -55,9 +56,11 @@ def register_new_partitions(spark: SparkSession, name: str) -> None:
 def read_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The raw play log and the two dimensions: ``(streams, users, songs)``.
 
-    What is made of them takes large shuffles, whose files go with their query from here on.
+    What is made of them takes large shuffles. From here on these are split by the play
+    log's size, and their files go with their query.
     """
     remove_ended_shuffles(spark)
+    fit_shuffles(spark, fs.total_bytes(spark, table_path(root, "streams")))
     return (read_table(spark, root, "streams"), read_table(spark, root, "users"),
             read_table(spark, root, "songs"))
 
