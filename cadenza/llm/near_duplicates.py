@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.components import linked_groups
+from cadenza.llm.components import keeper, linked_groups
 from cadenza.llm.text_arrays import GROUP_CHARS, TextGroup, text_groups
 from cadenza.session import checkpoint_dir, work_root
 from cadenza.sources import fs
@@ -28,20 +28,26 @@ BANDS, ROWS = 12, 3
 #: Bits of a shingle's hash that identify it within a text.
 KEY_BITS = 44
 DRAWS = 18
-FREQUENCY_BITS = 22
-#: Document counts that travel together.
-BLOCK = 1 << 12
+#: Bytes of text whose shingles are counted and signed together.
+CHUNK_BYTES = 1 << 23
 #: What a shingle of every document still weighs, as samples need weights above 0.
 LEAST_WEIGHT = 1e-3
 
 
 @lru_cache(maxsize=1)
 def _draws() -> tuple[np.ndarray, ...]:
-    """Random r, ln c and beta of the sampling scheme, and the value they give at weight 1."""
+    """Random r and beta of the sampling scheme, the value that they and c give at weight 1, and hash multipliers."""
     rng = np.random.default_rng(20240607)
     r, c, beta = rng.gamma(2.0, 1.0, 1 << DRAWS), rng.gamma(2.0, 1.0, 1 << DRAWS), rng.random(1 << DRAWS)
     multipliers = rng.integers(1 << 62, (1 << 63) - 1, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
-    return r, np.log(c), beta, np.log(c) - r * (1 - beta), multipliers
+    return r, beta, np.log(c) - r * (1 - beta), multipliers
+
+
+@lru_cache(maxsize=2)
+def _values_at(weight: float) -> np.ndarray:
+    """The value of every draw at one weight."""
+    r, beta, at_one, _ = _draws()
+    return at_one - r * np.floor(np.log(weight) / r + beta)
 
 
 @dataclass
@@ -57,70 +63,79 @@ class Shingles:
         return self.keys & np.uint64((1 << KEY_BITS) - 1)
 
 
-def shingles(group: TextGroup, idf: np.ndarray | None = None) -> Shingles:
-    """The texts' shingles, weighing their term frequency times ``idf`` if given."""
+def shingles(group: TextGroup) -> Shingles:
+    """The texts' shingles, weighing their term frequency."""
     start, hashes = group.windows(SHINGLE)
     keys = (group.word_text[start].astype(np.uint64) << np.uint64(KEY_BITS)) | (hashes >> np.uint64(64 - KEY_BITS))
     keys.sort()
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
     weights = np.diff(np.append(first, len(keys))).astype(float)
     keys = keys[first]
-    if idf is not None:
-        weights *= idf[frequency_cell(keys)]
     bounds = np.searchsorted(keys, np.arange(len(group.texts) + 1, dtype=np.uint64) << np.uint64(KEY_BITS))
     return Shingles(keys, weights, bounds)
 
 
-def frequency_cell(keys: np.ndarray) -> np.ndarray:
-    return ((keys >> np.uint64(KEY_BITS - FREQUENCY_BITS)) & np.uint64((1 << FREQUENCY_BITS) - 1)).astype(np.int64)
+def weighted_shingles(group: TextGroup, counts: list[bytes], n_texts: int) -> Shingles:
+    """The texts' shingles, weighing their term frequency times their inverse document frequency.
+
+    ``counts`` holds for each text in how many documents its shingles occur, in their order.
+    """
+    found = shingles(group)
+    found.weights *= inverse_frequency(np.frombuffer(b"".join(counts), np.uint32), n_texts)
+    return found
 
 
-def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """The inverse document frequency ln(N / n) of every shingle, by its hashed cell.
+def inverse_frequency(counts: np.ndarray, n_texts: int) -> np.ndarray:
+    return np.maximum(np.log(n_texts / counts), LEAST_WEIGHT)
 
-    Every task counts in how many of its documents each cell occurs, and the counts of all
-    tasks are added up. Shingles that share a cell count together, so the average cell's
-    count is taken off again. The table's size does not depend on the number of documents.
+
+def document_counts(texts: DataFrame) -> DataFrame:
+    """In how many documents each shingle occurs, for every ``chunk`` of texts and ``part`` of all hashes.
+
+    A chunk lists its distinct shingles in the order of their hashes. Each part of them goes
+    to where the counts of all chunks are added up, and the sums (``counts``) come back in
+    the same order. No task holds more than a chunk or a part.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, n_texts = np.zeros(1 << FREQUENCY_BITS, np.int32), 0
-        for batch in batches:
-            n_texts += len(batch)
-            for group in text_groups(batch["text"].to_list()):
-                np.add.at(total, frequency_cell(shingles(group).keys), 1)
-        blocks = total.reshape(-1, BLOCK)
-        filled = np.flatnonzero(blocks.any(axis=1))
-        yield pd.DataFrame({"block": np.append(filled, -1),
-                            "counts": [blocks[i].tobytes() for i in filled] + [np.int32(n_texts).tobytes()]})
-
-    def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(counts, np.int32).astype(np.int64) for counts in parts["counts"])
-        return pd.DataFrame({"block": parts["block"].iloc[:1], "counts": [total.tobytes()]})
-
-    added = texts.mapInPandas(count, "block long, counts binary").groupBy("block").applyInPandas(add, "block long, counts binary")
-    blocks = {block: np.frombuffer(counts, np.int64) for block, counts in added.collect()}
-    n_texts = int(blocks.pop(-1, [0])[0])
-    found = np.zeros(((1 << FREQUENCY_BITS) // BLOCK, BLOCK), np.int64)
-    for block, counts in blocks.items():
-        found[block] = counts
-    found = np.maximum(found.ravel() - int(found.mean()), 1)
-    return np.maximum(np.log(max(n_texts, 1) / found), LEAST_WEIGHT).astype(np.float32)
-
-
-def band_keys(found: Shingles) -> np.ndarray:
-    """One 64-bit key per text and band; texts without shingles must be left out before."""
-    r, log_c, beta, at_one, multipliers = _draws()
+    def occurrences(chunk: pd.DataFrame) -> pd.DataFrame:
+        found = [shingles(group).hashes for group in text_groups(chunk["text"].to_list())]
+        hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+        parts, starts = np.unique(hashes >> np.uint64(32), return_index=True)
+        return pd.DataFrame({"chunk": np.full(len(parts), chunk["chunk"].iloc[0]), "part": parts.astype(np.int32),
+                             "hashes": _pieces(hashes.astype(np.uint32), starts), "counts": _pieces(counts.astype(np.uint32), starts)})
+
+    def add_up(part: pd.DataFrame) -> pd.DataFrame:
+        hashes, counts = (np.frombuffer(b"".join(part[name]), np.uint32) for name in ("hashes", "counts"))
+        _, place = np.unique(hashes, return_inverse=True)
+        total = np.bincount(place, counts).astype(np.uint32)[place]
+        starts = np.cumsum([0, *map(len, part["hashes"])])[:-1] // hashes.itemsize
+        return pd.DataFrame({"chunk": part["chunk"], "part": part["part"], "counts": _pieces(total, starts)})
+
+    return (texts.select("chunk", "text").groupBy("chunk").applyInPandas(occurrences, "chunk long, part int, hashes binary, counts binary")
+            .groupBy("part").applyInPandas(add_up, "chunk long, part int, counts binary"))
+
+
+def _pieces(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    return [values[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(values)])]
+
+
+def band_keys(found: Shingles, usual: float = 1.0) -> np.ndarray:
+    """One 64-bit key per text and band; texts without shingles must be left out before.
+
+    Most shingles should have the weight ``usual``, whose values are looked up.
+    """
+    r, beta, at_one, multipliers = _draws()
+    at_usual = _values_at(usual)
     filled = np.flatnonzero(np.diff(found.bounds))
     starts, hashes = found.bounds[filled], found.hashes
-    odd = np.flatnonzero(found.weights != 1)
+    odd = np.flatnonzero(found.weights != usual)
     log_weight = np.log(found.weights[odd])
     keys = np.zeros((len(filled), BANDS), np.uint64)
     for k, multiplier in enumerate(multipliers):
         draw = ((hashes * multiplier) >> np.uint64(64 - DRAWS)).astype(np.int64)
-        value = at_one[draw]
+        value = at_usual[draw]
         if len(odd):
             d = draw[odd]
-            value[odd] = log_c[d] - r[d] * (np.floor(log_weight / r[d] + beta[d]) - beta[d] + 1)
+            value[odd] = at_one[d] - r[d] * np.floor(log_weight / r[d] + beta[d])
         sample = np.minimum.reduceat(value, starts).view(np.uint64) if len(starts) else np.zeros(0, np.uint64)
         band = k // ROWS
         keys[:, band] = (keys[:, band] ^ sample) * multipliers[0] + np.uint64(band + 1)
@@ -128,13 +143,18 @@ def band_keys(found: Shingles) -> np.ndarray:
     return keys
 
 
-def similarities(left: list[str], right: list[str], idf: np.ndarray) -> np.ndarray:
-    """The larger of the weighted and the plain Jaccard similarity of each pair of texts."""
+def similarities(pairs: pd.DataFrame, n_texts: int) -> np.ndarray:
+    """The larger of the weighted and the plain Jaccard similarity of each pair of texts.
+
+    Both sides have a text and its shingles' document counts: ``text_a``, ``counts_a``, ``text_b`` and ``counts_b``.
+    """
+    left, right = pairs["text_a"].to_list(), pairs["text_b"].to_list()
+    counts = pairs["counts_a"].to_list(), pairs["counts_b"].to_list()
     out = np.zeros(len(left))
     first, size = 0, 0
     for i in range(len(left) + 1):
         if i == len(left) or i > first and size + len(left[i]) + len(right[i]) > GROUP_CHARS:
-            a, b = (shingles(TextGroup(0, side[first:i]), idf) for side in (left, right))
+            a, b = (weighted_shingles(TextGroup(0, side[first:i]), of_side[first:i], n_texts) for side, of_side in zip((left, right), counts))
             _, at, bt = np.intersect1d(a.keys, b.keys, assume_unique=True, return_indices=True)
             pair = (a.keys[at] >> np.uint64(KEY_BITS)).astype(np.int64)
             n = i - first
@@ -163,63 +183,72 @@ def duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc
     checkpoint_dir(spark)
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("node"))
-    idf = spark.sparkContext.broadcast(inverse_frequencies(texts.select("text")))
-
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            bands = np.empty(len(batch), object)
-            bands[:] = [[]] * len(batch)
-            for group in text_groups(batch["text"].to_list()):
-                found = shingles(group, idf.value)
-                plain = Shingles(found.keys, np.ones(len(found.keys)), found.bounds)
-                both = np.hstack([band_keys(found), band_keys(plain)]).view(np.int64)
-                for i, keys in zip(np.flatnonzero(np.diff(found.bounds)), both):
-                    bands[group.first + i] = keys
-            yield pd.DataFrame({"id": batch["id"], "node": batch["node"], "bands": bands})
+    n_texts, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("id", "node"), F.lit(n_bytes // CHUNK_BYTES + 1)))
+
+    def sign(key: tuple, chunk: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+        groups = list(text_groups(chunk["text"].to_list()))
+        found = [shingles(group) for group in groups]
+        _, place = np.unique(np.concatenate([f.hashes for f in found]), return_inverse=True)
+        counts = np.frombuffer(b"".join(counted.sort_values("part")["counts"]), np.uint32)[place]
+        usual = float(inverse_frequency(np.ones(1), n_texts)[0])
+        bands, spreads = [], []
+        for plain in found:
+            here, counts = np.split(counts, [len(plain.keys)])
+            weighted = Shingles(plain.keys, plain.weights * inverse_frequency(here, n_texts), plain.bounds)
+            even = Shingles(plain.keys, np.ones(len(plain.keys)), plain.bounds)
+            keys = iter(np.hstack([band_keys(weighted, usual), band_keys(even)]).view(np.int64))
+            bands += [next(keys) if size else [] for size in np.diff(plain.bounds)]
+            spreads += _pieces(here, plain.bounds[:-1])
+        return pd.DataFrame({"id": chunk["id"], "node": chunk["node"], "bands": bands, "counts": spreads})
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    signed = texts.mapInPandas(sign, f"id {id_type}, node long, bands array<long>").checkpoint()
+    stored = work_root(spark, "compared-texts")
+    keep = keeper(spark, f"{stored}/signed")
+    counted = keep(document_counts(chunks))
+    signed = keep(chunks.groupBy("chunk").cogroup(counted.groupBy("chunk"))
+                  .applyInPandas(sign, f"id {id_type}, node long, bands array<long>, counts binary"))
     nodes = signed.groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     members = nodes.select("node", F.explode("bands").alias("bucket")).checkpoint()
-
-    stored = work_root(spark, "compared-texts")
+    compared = f"{stored}/compared"
 
     def store(shared: DataFrame) -> None:
-        """Keep the text of the nodes that share a bucket, one copy each."""
-        named = nodes.select("node", "id").join(shared, "node")
+        """Keep the text of the nodes that share a bucket, one copy each, and its shingles' document counts."""
+        named = signed.join(shared, "node").groupBy("node").agg(F.min(F.struct("id", "counts")).alias("first")).select("node", "first.*")
         (texts.alias("t").join(named.alias("n").hint("shuffle_hash"),
-                               (F.col("t.node") == F.col("n.node")) & F.col("t.id").eqNullSafe(F.col("n.id")), "left_semi")
-         .select("node", "text").write.parquet(stored))
+                               (F.col("t.node") == F.col("n.node")) & F.col("t.id").eqNullSafe(F.col("n.id")))
+         .select("n.node", "text", "counts").write.parquet(compared))
+
+    def read_compared() -> DataFrame:
+        return spark.read.schema("node long, text string, counts binary").parquet(compared)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            alike = similarities(batch["left"].to_list(), batch["right"].to_list(), idf.value) >= threshold
-            yield batch.loc[alike, ["a", "b"]]
+            yield batch.loc[similarities(batch, n_texts) >= threshold, ["a", "b"]]
 
     def verify(pairs: DataFrame) -> DataFrame:
-        table = spark.read.schema("node long, text string").parquet(stored)
-        return (pairs.join(table.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-                .join(table.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-                .select("a", "b", "left", "right").mapInPandas(compare, "a long, b long"))
+        for side in ("a", "b"):
+            pairs = pairs.join(read_compared().toDF(side, f"text_{side}", f"counts_{side}"), side)
+        return pairs.select("a", "b", "text_a", "counts_a", "text_b", "counts_b").mapInPandas(compare, "a long, b long")
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for group in text_groups(batch["text"].to_list()):
-                found = shingles(group, idf.value)
-                nodes = batch["node"].to_numpy()[group.first: group.first + len(group.texts)]
+                here = slice(group.first, group.first + len(group.texts))
+                found = weighted_shingles(group, batch["counts"].to_list()[here], n_texts)
+                nodes = batch["node"].to_numpy()[here]
                 sizes = np.diff(found.bounds)
                 text = np.repeat(np.arange(len(nodes)), sizes)
                 yield pd.DataFrame({"node": nodes[text], "item": found.hashes.astype(np.int64), "weight": found.weights,
                                     "all_weight": np.bincount(text, found.weights, len(nodes))[text], "all_n": sizes[text]})
 
     def contents(chosen: DataFrame) -> DataFrame:
-        table = spark.read.schema("node long, text string").parquet(stored)
-        return table.join(chosen, "node").mapInPandas(weigh, "node long, item long, weight double, all_weight double, all_n long")
+        return read_compared().join(chosen, "node").mapInPandas(weigh, "node long, item long, weight double, all_weight double, all_n long")
 
     roots = linked_groups(members, verify, store, contents, threshold)
-    fs.delete_tree(spark, stored)
     rooted = signed.select("id", "node").join(roots, "node", "left").select(
         "id", "node", F.coalesce("root", "node").alias("root")).checkpoint()
+    fs.delete_tree(spark, stored)
     names = rooted.groupBy("root").agg(F.min("id").alias("group_id")).checkpoint()
     return rooted.join(names, "root").select(F.col("id").alias(id_col), F.col("node").alias("text_hash"), "group_id")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -15,7 +15,7 @@ from cadenza.llm.components import connected_components, linked_groups
 from cadenza.llm.line_dedup import remove_repeated_lines
 from cadenza.llm.main_text import main_text, minimum_cut
 from cadenza.llm.mixing import mix_sources, repeat_by_mix
-from cadenza.llm.near_duplicates import duplicate_groups, keep_one_per_group
+from cadenza.llm.near_duplicates import document_counts, duplicate_groups, keep_one_per_group, shingles
 from cadenza.llm.packing import pack_documents
 from cadenza.llm.quality import QualityModel, judge_quality, quality_model
 from cadenza.llm.sharding import shard_documents
@@ -260,6 +260,23 @@ def test_rare_shingles_outweigh_common_ones(spark):
     assert groups[400] == groups[401] == 400
 
 
+def test_every_shingle_has_its_own_document_count(spark):
+    """Thousands of made-up shingles, many of them alike in the first half of their hash, counted over several chunks."""
+    texts = [" ".join(f"w{i}" for i in range(start, start + 6000)) for start in range(0, 40000, 2500)] + ["", "too short"]
+    rows = [(i % 3, text) for i, text in enumerate(texts)]
+    expected, by_chunk = Counter(), defaultdict(set)
+    for chunk, text in rows:
+        hashes = [h for group in text_groups([text]) for h in shingles(group).hashes.tolist()]
+        expected.update(hashes)
+        by_chunk[chunk].update(hashes)
+    found = defaultdict(list)
+    for r in document_counts(spark.createDataFrame(rows, "chunk long, text string")).orderBy("part").collect():
+        found[r.chunk] += np.frombuffer(r.counts, np.uint32).tolist()
+    # Each text is in one chunk with others, so sums over all chunks are needed.
+    assert found == {chunk: [expected[h] for h in sorted(hashes)] for chunk, hashes in by_chunk.items()}
+    assert set(expected.values()) == {1, 2, 3}
+
+
 def test_near_duplicates_share_a_group(docs, empty):
     groups = {(r.doc_id, r.text_hash): r.group_id for r in duplicate_groups(docs).collect()}
     by_id = {k[0]: v for k, v in groups.items()}
