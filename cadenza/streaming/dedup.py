@@ -1,10 +1,11 @@
 """Bounded-state deduplication of plays on a stream.
 
 Instead of checking every play key against all history, a play is compared
-only with plays still inside the lateness window: the watermark of a
-micro-batch is the greatest ``listen_time`` seen in earlier micro-batches minus
-``delay``. Plays older than the watermark are dropped as too late, a play key
-already emitted is dropped as a repeat, and the rest is emitted once.
+only with plays still inside the lateness window: the watermark of a delivered
+file is the greatest ``listen_time`` of all files before it minus ``delay``.
+Plays older than their file's watermark are dropped as too late, a play key
+already emitted is dropped as a repeat, and the rest is emitted once. A
+micro-batch may hold many files; the result is the same as with one file each.
 
 Spark's built-in streaming ``dropDuplicates`` filters late rows with the
 previous micro-batch's watermark (it keeps one watermark for late rows and a
@@ -15,7 +16,7 @@ The rule is therefore applied in ``foreachBatch`` with explicit state:
   which a micro-batch reads the key columns of the days at or after its
   watermark (bounded by the window);
 * one row per micro-batch with the greatest ``listen_time`` seen so far, from
-  which the next watermark is derived (a batch reads only its predecessor's).
+  which the next watermarks are derived (a batch reads only its predecessor's).
 
 Every write is scoped to ``batch_id=<id>`` with a partition overwrite and
 every state read ignores the current batch, so replaying a micro-batch after a
@@ -28,13 +29,13 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions import utc_date
 from cadenza.operators import quality
-from cadenza.schemas import PLAY_KEY, STREAMS
+from cadenza.schemas import PLAY_KEY, PLAY_ORDER, STREAMS
 from cadenza.sinks.partitioned import write_partitions
 from cadenza.sources import fs
 from cadenza.sources.partitions import partition_dates, read_partitions
@@ -77,11 +78,17 @@ def _seen_before(spark: SparkSession, layout: DedupLayout, batch_id: int) -> dt.
     return marks.agg(F.max("max_listen_time")).first()[0]
 
 
-def batch_watermark(spark: SparkSession, layout: DedupLayout, batch_id: int,
-                    delay: dt.timedelta) -> dt.datetime | None:
-    """Greatest ``listen_time`` of earlier micro-batches minus ``delay``."""
-    seen = _seen_before(spark, layout, batch_id)
-    return None if seen is None else seen - delay
+def file_watermarks(batch: DataFrame, seen: dt.datetime | None, delay: dt.timedelta) -> DataFrame:
+    """Order of arrival and watermark of each ``source_file`` of a micro-batch.
+
+    ``seen`` is the greatest ``listen_time`` of earlier micro-batches. The window runs over
+    one row per file, and a micro-batch has a limited number of them.
+    """
+    in_order = Window.orderBy("landed", "source_file")
+    files = batch.groupBy("source_file").agg(F.min("arrived_at").alias("landed"), F.max("listen_time").alias("latest"))
+    before = F.greatest(F.lit(seen).cast("timestamp"), F.max("latest").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    return files.select(F.col("source_file").alias("_file"), F.row_number().over(in_order).alias("_position"),
+                        (before - F.lit(delay)).alias("_watermark"))
 
 
 def _recent_keys(spark: SparkSession, layout: DedupLayout, watermark: dt.datetime | None,
@@ -115,16 +122,17 @@ def dedup_batch(batch: DataFrame, batch_id: int, layout: DedupLayout,
     """
     spark = batch.sparkSession
     seen = _seen_before(spark, layout, batch_id)
-    watermark = None if seen is None else seen - delay
     observation = Observation(f"batch_max_{batch_id}_{uuid.uuid4().hex[:8]}")
-    plays = batch.select(*STREAMS.names).observe(
-        observation, F.max("listen_time").alias("max_listen_time"))
+    plays = batch.select(*STREAMS.names)
+    files = file_watermarks(plays, seen, delay)
+    plays = plays.observe(observation, F.max("listen_time").alias("max_listen_time"))
     complete = plays.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull()
                            & F.col("listen_time").isNotNull())
-    if watermark is not None:
-        complete = complete.where(F.col("listen_time") >= F.lit(watermark))
-    first = quality.dedup_plays(complete)
-    recent = _recent_keys(spark, layout, watermark, batch_id)
+    timely = (complete.join(files, F.col("source_file").eqNullSafe(F.col("_file")))
+              .where(F.col("_watermark").isNull() | (F.col("listen_time") >= F.col("_watermark"))))
+    # Of the copies in several files, the first file's counts.
+    first = quality.dedup_by_key(timely.select(*STREAMS.names, "_position"), PLAY_KEY, ("_position", *PLAY_ORDER)).drop("_position")
+    recent = _recent_keys(spark, layout, None if seen is None else seen - delay, batch_id)
     if recent is not None:
         first = first.join(recent, list(PLAY_KEY), "left_anti")
     emitted = (first.withColumn("event_date", utc_date("listen_time"))

@@ -80,3 +80,16 @@ def test_watermark_drops_late_and_repeated_plays(spark, scratch):
     start_dedup(play_file_stream(spark, landing, max_files_per_trigger=1), layout).awaitTermination()
     got = sorted((r.user_id, r.source_file) for r in read_deduped(spark, layout).select(*PLAY_COLUMNS).collect())
     assert got == [(1, "f1"), (2, "f1"), (3, "f2")]
+
+
+def test_each_file_of_a_micro_batch_has_its_own_watermark(spark, scratch):
+    landing = f"{scratch}/landing"
+    layout = DedupLayout(f"{scratch}/dedup")
+    late = 59 - 2 * 24 * 60
+    _land_file(spark, landing, "f1.parquet", [_play(1, "a", 60, "f1"), _play(2, "a", late, "f1")], 0)
+    _land_file(spark, landing, "f2.parquet", [_play(1, "a", 60, "f2", 1), _play(2, "a", late, "f2", 1),
+                                              _play(3, "a", late, "f2", 1), _play(4, "a", late + 1, "f2", 1)], 1)
+    start_dedup(play_file_stream(spark, landing), layout).awaitTermination()
+    assert os.listdir(layout.marks).count("batch_id=0") == 1 and "batch_id=1" not in os.listdir(layout.marks)
+    got = sorted((r.user_id, r.source_file) for r in read_deduped(spark, layout).collect())
+    assert got == [(1, "f1"), (2, "f1"), (4, "f2")]
