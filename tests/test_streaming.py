@@ -16,6 +16,7 @@ from cadenza.streaming import (
     start_dedup,
     start_ingest,
 )
+from cadenza.streaming import ingest
 from tests.golden import golden_tables
 
 T0 = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
@@ -93,3 +94,14 @@ def test_each_file_of_a_micro_batch_has_its_own_watermark(spark, scratch):
     assert os.listdir(layout.marks).count("batch_id=0") == 1 and "batch_id=1" not in os.listdir(layout.marks)
     got = sorted((r.user_id, r.source_file) for r in read_deduped(spark, layout).collect())
     assert got == [(1, "f1"), (2, "f1"), (4, "f2")]
+
+
+def test_micro_batches_are_limited_by_the_size_of_their_files(spark, scratch, monkeypatch):
+    landing = f"{scratch}/landing"
+    for i in range(4):
+        _land_file(spark, landing, f"f{i}.parquet", [_play(i, "a", i, f"f{i}")], i)
+    size = os.path.getsize(f"{landing}/f0.parquet")
+    monkeypatch.setattr(ingest, "BATCH_BYTES", size * 5 // 2)
+    layout = DedupLayout(f"{scratch}/dedup")
+    start_dedup(play_file_stream(spark, landing), layout).awaitTermination()
+    assert sorted(n for n in os.listdir(layout.marks) if n.startswith("batch_id")) == ["batch_id=0", "batch_id=1"]
