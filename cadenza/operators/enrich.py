@@ -68,26 +68,30 @@ def label_plays(plays: DataFrame, songs: DataFrame, users: DataFrame,
     complete = all_present(plays, ("user_id", "track_id", "listen_time"))
     lookup = complete if eligible is None else (complete & eligible)
     salt = F.xxhash64(*[F.col(c) for c in plays.columns])
-    left = (plays.withColumn("_lookup", lookup)
-            .withColumn("_jk_track", F.when(F.col("_lookup"), F.col("track_id")).otherwise(salt.cast("string")))
-            .withColumn("_jk_user", F.when(F.col("_lookup"), F.col("user_id")).otherwise(salt)))
+    track_key = F.when(lookup, F.col("track_id")).otherwise(salt.cast("string"))
+    user_key = F.when(lookup, F.col("user_id")).otherwise(salt)
+    left = plays
+    if eligible is not None:
+        # Reports keep few columns of a play, so the keys travel in the place of all that they are made of.
+        left = plays.withColumns({"_lookup": lookup, "_jk_track": track_key, "_jk_user": user_key})
+        lookup, track_key, user_key = F.col("_lookup"), F.col("_jk_track"), F.col("_jk_user")
     songs = _prefix_collisions(songs, plays.columns, "track_id", "song")
     song_rest = [c for c in songs.columns if c != "track_id"]
     song_side = songs.select(F.col("track_id").alias("_s_key"), *song_rest, F.lit(True).alias("_song_hit"))
-    with_song = left.join(song_side, (F.col("_jk_track") == F.col("_s_key")) & F.col("_lookup"), "left")
+    with_song = left.join(song_side, (track_key == F.col("_s_key")) & lookup, "left")
     users = _prefix_collisions(users, with_song.columns, "user_id", "user")
     user_rest = [c for c in users.columns if c != "user_id"]
     user_side = users.select(F.col("user_id").alias("_u_key"), *user_rest, F.lit(True).alias("_user_hit"))
-    joined = with_song.join(user_side, (F.col("_jk_user") == F.col("_u_key")) & F.col("_lookup"), "left")
+    joined = with_song.join(user_side, (user_key == F.col("_u_key")) & lookup, "left")
     song_hit = F.col("_song_hit").isNotNull()
     user_hit = F.col("_user_hit").isNotNull()
     reason = (F.when(~complete, "null_field")
-              .when(~F.col("_lookup"), F.lit(None).cast("string"))
+              .when(~lookup, F.lit(None).cast("string"))
               .when(~song_hit, "no_song")
               .when(~user_hit, "no_user")
               .when(~positive_rule(), "non_positive")
               .otherwise("valid"))
-    missing = (F.when(~F.col("_lookup"), F.lit(None).cast("string"))
+    missing = (F.when(~lookup, F.lit(None).cast("string"))
                .when(~song_hit & ~user_hit, "both")
                .when(~song_hit, "song")
                .when(~user_hit, "user"))

@@ -24,7 +24,7 @@ from cadenza.schemas import (
     USER_REQUIRED,
 )
 from cadenza.session import work_root
-from cadenza.sinks.partitioned import replace_partition
+from cadenza.sinks.partitioned import COMPRESSION, replace_partition
 from cadenza.sources import fs
 
 QUARANTINE_SETS = ("users", "songs", "streams", "joined")
@@ -113,7 +113,7 @@ def validate_and_enrich_job(streams: DataFrame, users: DataFrame, songs: DataFra
     staged = work_root(spark, "labelled-plays")
     counts = {}
     try:
-        labelled.write.partitionBy("reason").parquet(staged)
+        labelled.write.partitionBy("reason").parquet(staged, compression=COMPRESSION)
         stored = spark.read.schema(labelled.schema).parquet(staged)
         for name, (reasons, columns) in outputs.items():
             part = stored.where(F.col("reason").isin(reasons)).select(*columns)

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from cadenza.sources import fs
 
 
+#: Plays hold random ids, which this stores smaller than Spark's default.
+COMPRESSION = "zstd"
+
+
 def write_partitions(df: DataFrame, root: str, column: str | Sequence[str],
                      cluster: bool = False) -> tuple[int, set[str]]:
     """Write ``df`` partitioned by ``column`` (or columns), replacing the
@@ -38,7 +42,7 @@ def write_partitions(df: DataFrame, root: str, column: str | Sequence[str],
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"),
                           F.collect_set(F.col(columns[0]).cast("string")).alias("values"))
     (observed.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .options(partitionOverwriteMode="dynamic", compression=COMPRESSION)
      .partitionBy(*columns)
      .parquet(root))
     metrics = observation.get

@@ -6,10 +6,15 @@ from __future__ import annotations
 import re
 import time
 
-from cadenza.operators import kpis, quality
+from pyspark.sql import functions as F
+
+from cadenza.operators import enrich, kpis, quality
 from cadenza.plans.validate import plan_validation
+from cadenza.sinks.partitioned import write_partitions
+from cadenza.sources import fs
 from cadenza.sources.partitions import read_partition
 from cadenza.sources.tables import read_inputs
+from tests.golden import golden_tables
 
 
 def _plan(df) -> str:
@@ -75,3 +80,16 @@ def test_shuffle_files_go_with_their_query(spark, sf0001, scratch):
     while shuffle_files() - before and time.time() < until:
         time.sleep(0.1)
     assert not shuffle_files() - before
+
+
+def test_labelled_plays_travel_without_copies_of_their_keys(spark):
+    plays, users, songs = golden_tables(spark)
+    labelled = enrich.label_plays(quality.dedup_plays(plays), quality.clean_songs(songs), quality.clean_users(users))
+    exchanges = [line for line in _plan(labelled).splitlines() if "Exchange" in line or "Project" in line]
+    assert exchanges and not [line for line in exchanges if "_jk_" in line]
+
+
+def test_partitions_are_stored_compressed(spark, scratch):
+    write_partitions(spark.range(9).withColumn("part", F.lit(1)), f"{scratch}/compressed", "part")
+    files = [path for path, _ in fs.list_files(spark, f"{scratch}/compressed/part=1") if "part-" in path]
+    assert files and all(path.endswith(".zstd.parquet") for path in files)
